@@ -59,20 +59,28 @@ def entity_history(
     """
     if mode not in ("row", "race"):
         raise ValueError(f"unknown history mode {mode!r}; use 'row' or 'race'")
-    k = key
     w = form_window
     cols = df.columns
-    base = df.withColumn(BLOCK_DATE, F.coalesce(F.col("date"), F.lit(UNDATED)))
-    known = base.filter(F.col(k).isNotNull())
-    unknown = base.filter(F.col(k).isNull())
-
-    part = [k, BLOCK_DATE]
+    # NULL keys stay in the same pipeline (no filter and union, which would
+    # evaluate the input twice): the key is split into a non-null value and a
+    # NULL flag, NULL-key rows form their own blocks, and their outputs are
+    # masked at the end.
+    rows = df.withColumns(
+        {
+            "_kk": F.coalesce(F.col(key).cast("long"), F.lit(0).cast("long")),
+            "_kn": F.col(key).isNull(),
+            BLOCK_DATE: F.coalesce(F.col("date"), F.lit(UNDATED)),
+            "_win": _win_flag(),
+            "_place": _place_flag(),
+        }
+    )
+    entity = ["_kk", "_kn"]
+    part = [*entity, BLOCK_DATE]
     wb = Window.partitionBy(*part).orderBy(*_in_block_order())
     whole_block = Window.partitionBy(*part)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     earlier_races = Window.partitionBy(*part).orderBy("race_id").rangeBetween(Window.unboundedPreceding, -1)
 
-    rows = known.withColumns({"_win": _win_flag(), "_place": _place_flag()})
     local = {
         "_j": F.row_number().over(wb) - 1,
         "_n_block": F.count(F.lit(1)).over(whole_block),
@@ -100,7 +108,7 @@ def entity_history(
         aggs.append(F.array_sort(F.collect_list(tail)).alias("_b_tail"))
     blocks = rows.groupBy(*part).agg(*aggs)
 
-    wk = Window.partitionBy(k).orderBy(F.asc(BLOCK_DATE))
+    wk = Window.partitionBy(*entity).orderBy(F.asc(BLOCK_DATE))
     earlier_blocks = wk.rowsBetween(Window.unboundedPreceding, -1)
     block_cols = {
         "_off_n": F.coalesce(F.sum("_b_n").over(earlier_blocks), F.lit(0).cast("long")),
@@ -114,12 +122,15 @@ def entity_history(
     blocks = blocks.withColumns(block_cols).drop("_b_n", "_b_win", "_b_plc", "_b_tail")
 
     joined = rows.join(blocks, on=part, how="inner")
+    no_key = F.col("_kn")
     out: dict[str, Column] = {}
     if career:
         runs = F.col("_off_n") + F.col("_cnt_in")
-        out[f"{prefix}_runs"] = runs
-        out[f"{prefix}_win_rate"] = F.coalesce(F.try_divide(F.col("_off_win") + F.col("_win_in"), runs), F.lit(0.0))
-        out[f"{prefix}_place_rate"] = F.coalesce(F.try_divide(F.col("_off_plc") + F.col("_plc_in"), runs), F.lit(0.0))
+        out[f"{prefix}_runs"] = F.when(no_key, F.lit(0).cast("long")).otherwise(runs)
+        win_rate = F.coalesce(F.try_divide(F.col("_off_win") + F.col("_win_in"), runs), F.lit(0.0))
+        place_rate = F.coalesce(F.try_divide(F.col("_off_plc") + F.col("_plc_in"), runs), F.lit(0.0))
+        out[f"{prefix}_win_rate"] = F.when(no_key, F.lit(0.0)).otherwise(win_rate)
+        out[f"{prefix}_place_rate"] = F.when(no_key, F.lit(0.0)).otherwise(place_rate)
     if w:
         need = F.lit(w) - F.least(F.col("_j"), F.lit(w))
         take = F.slice(F.col("_carry"), F.greatest(F.size("_carry") - need + 1, F.lit(1)), need)
@@ -127,40 +138,29 @@ def entity_history(
         cw_c = F.aggregate(take, F.lit(0), lambda acc, x: acc + F.when(x["won"].isNotNull(), 1).otherwise(0))
         cp_s = F.aggregate(take, F.lit(0.0), lambda acc, x: acc + F.coalesce(x["result"].cast("double"), F.lit(0.0)))
         cp_c = F.aggregate(take, F.lit(0), lambda acc, x: acc + F.when(x["result"].isNotNull(), 1).otherwise(0))
-        form_win = F.try_divide(F.col("_fw_s") + cw_s, F.col("_fw_c") + cw_c)
-        form_pos = F.try_divide(F.col("_fp_s") + cp_s, F.col("_fp_c") + cp_c)
-        out[f"{prefix}_form_win_{w}"] = form_win
-        out[f"{prefix}_form_pos_{w}"] = form_pos
+        none = F.lit(None).cast("double")
+        out[f"{prefix}_form_win_{w}"] = F.when(no_key, none).otherwise(
+            F.try_divide(F.col("_fw_s") + cw_s, F.col("_fw_c") + cw_c)
+        )
+        out[f"{prefix}_form_pos_{w}"] = F.when(no_key, none).otherwise(
+            F.try_divide(F.col("_fp_s") + cp_s, F.col("_fp_c") + cp_c)
+        )
     if days_since:
         first_in_block = F.col("_j") == 0
         gap = F.when(first_in_block, F.datediff(F.col("date"), F.col("_prev_date"))).otherwise(
             F.when(F.col("date").isNotNull(), F.lit(0))
         )
-        out[f"{prefix}_days_since"] = F.coalesce(gap, F.lit(9999)).cast("int")
+        out[f"{prefix}_days_since"] = F.when(no_key, F.lit(9999)).otherwise(F.coalesce(gap, F.lit(9999))).cast("int")
     result = joined.withColumns(out)
     if w and mode == "race":
-        same_race = Window.partitionBy(k, BLOCK_DATE, "race_id").orderBy(*_in_block_order())
+        same_race = Window.partitionBy(*part, "race_id").orderBy(*_in_block_order())
         result = result.withColumns(
             {
                 f"{prefix}_form_win_{w}": F.first(f"{prefix}_form_win_{w}").over(same_race),
                 f"{prefix}_form_pos_{w}": F.first(f"{prefix}_form_pos_{w}").over(same_race),
             }
         )
-    new_cols = list(out.keys())
-    result = result.select(*cols, *new_cols)
-
-    defaults: dict[str, Column] = {}
-    if career:
-        defaults[f"{prefix}_runs"] = F.lit(0).cast("long")
-        defaults[f"{prefix}_win_rate"] = F.lit(0.0)
-        defaults[f"{prefix}_place_rate"] = F.lit(0.0)
-    if w:
-        defaults[f"{prefix}_form_win_{w}"] = F.lit(None).cast("double")
-        defaults[f"{prefix}_form_pos_{w}"] = F.lit(None).cast("double")
-    if days_since:
-        defaults[f"{prefix}_days_since"] = F.lit(9999).cast("int")
-    rest = unknown.drop(BLOCK_DATE).withColumns(defaults).select(*cols, *new_cols)
-    return result.unionByName(rest)
+    return result.select(*cols, *out.keys())
 
 
 ENTITIES = [("horse_id", "horse", 3), ("jockey_id", "jockey", 20), ("trainer_id", "trainer", 20)]
