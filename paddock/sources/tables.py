@@ -40,12 +40,26 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return df
 
 
+# Marks a quoted empty field while reading, so that it stays an empty string
+# instead of merging with the unquoted empty field that stands for NULL.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV with a header row; quoted fields may hold commas, quotes and line breaks."""
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    """Read CSV with a header row; quoted fields may hold commas, quotes and line breaks.
+
+    An unquoted empty field is NULL and a quoted empty field ``""`` is the empty string.
+    """
+    reader = (
+        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+        .option("emptyValue", _EMPTY_MARK)
+    )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
-    return reader.csv(path)
+    df = reader.csv(path)
+    text_cols = {f.name: F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name))
+                 for f in df.schema.fields if f.dataType.simpleString() == "string"}
+    return df.withColumns(text_cols) if text_cols else df
 
 
 def write_csv(df: DataFrame, path: str) -> None:
