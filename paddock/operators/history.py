@@ -28,7 +28,12 @@ BLOCK_DATE = "_block_date"
 
 
 def _in_block_order() -> list[Column]:
-    return [F.asc("race_id"), F.asc_nulls_last("horse_no"), F.asc("horse_id")]
+    # Rows that tie on race, horse number and horse (repeated keys) are
+    # ordered by their outcome as well, so every run gives the same history.
+    return [
+        F.asc("race_id"), F.asc_nulls_last("horse_no"), F.asc("horse_id"),
+        F.asc_nulls_last("result"), F.asc_nulls_last("won"),
+    ]
 
 
 def _win_flag() -> Column:

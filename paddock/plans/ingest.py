@@ -87,7 +87,7 @@ def select_runners(spark: SparkSession, data_dir: str) -> DataFrame:
     from paddock.operators.questions import parse_questions, select_runners as select
 
     ws = Workspace.of(spark, data_dir)
-    return select(parse_questions(ws.table("questions")), ws.runner_table())
+    return select(parse_questions(ws.table("questions"), one_per_id=False), ws.runner_table())
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
