@@ -179,20 +179,26 @@ def head_to_head(compare_questions: DataFrame, priced: DataFrame) -> DataFrame:
 
 
 def race_cards(table: DataFrame) -> DataFrame:
-    """One searchable card per race: conditions, field size and the first three finishers."""
-    w = Window.partitionBy("race_id").orderBy(F.asc_nulls_last("result"), F.asc_nulls_last("horse_no"), F.asc("horse_id"))
+    """One searchable card per race: conditions, field size and the first three finishers.
+
+    Placed rows (result 1, 2 or 3) are ranked inside their race by result, horse number, horse, draw and odds, so
+    even exact copies of a runner print in one fixed order; only the first three reach the per-race aggregate.
+    """
     placed = F.col("result").isin(1, 2, 3)
+    w = Window.partitionBy("race_id").orderBy(
+        F.when(placed, 0).otherwise(1), F.asc_nulls_last("result"), F.asc_nulls_last("horse_no"),
+        F.asc_nulls_last("horse_id"), F.asc_nulls_last("draw"), F.asc_nulls_last("win_odds"),
+    )
     ranked = table.withColumn("_pos", F.when(placed, F.row_number().over(w)))
     item = F.concat(
         text_or_q("result"), F.lit(": horse "), text_or_q("horse_id"), F.lit(" (draw "), text_or_q("draw"),
         F.lit(", odds "), fmt_plain("win_odds", 1), F.lit(")"),
     )
-    cards = ranked.withColumn("_placed", F.when(placed, F.struct(F.col("result"), F.col("horse_no").isNull().alias("hn"),
-                                                                   F.col("horse_no"), F.col("horse_id"), item.alias("t"))))
+    cards = ranked.withColumn("_placed", F.when(F.col("_pos") <= 3, F.struct(F.col("_pos"), item.alias("t"))))
     grouped = cards.groupBy("race_id").agg(
         F.min("venue").alias("venue"), F.min("date").alias("date"), F.min("distance").alias("distance"),
         F.min("going").alias("going"), F.min("race_class").alias("race_class"), F.count(F.lit(1)).alias("n"),
-        F.slice(F.array_sort(F.collect_list(F.when(F.col("_pos") <= 3, F.col("_placed")))), 1, 3).alias("_items"),
+        F.array_sort(F.collect_list("_placed")).alias("_items"),
     )
     placings = F.when(F.size("_items") > 0, F.concat(F.array_join(F.transform("_items", lambda x: x["t"]), "; "), F.lit("."))).otherwise(
         F.lit("none.")

@@ -23,7 +23,10 @@ HISTORY_ROWS = {
     "expected_value", "kelly_stake", "confidence", "risk_flags", "price_races", "runner_facts", "value_picks",
     "bets_model_top", "bets_favourite", "bets_value_flat", "bets_value_kelly", "settle_bets",
 }
-HISTORY_AGGREGATES = {"ranking_metrics", "probability_metrics", "compare_strategies", "strategy_summary", "max_drawdown"}
+HISTORY_AGGREGATES = {
+    "ranking_metrics", "probability_metrics", "compare_strategies", "strategy_summary", "max_drawdown",
+    "calibration_table",
+}
 REL_TOL = 1e-3
 
 
