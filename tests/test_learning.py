@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paddock.operators import learning
@@ -45,6 +46,20 @@ def test_in_task_gradients_equal_explicit_pairs():
         assert abs(got.loc[rid, "g"] - g) < 1e-12 and abs(got.loc[rid, "h"] - h) < 1e-12
 
 
+def test_partition_gradients_cut_races_into_chunks(monkeypatch):
+    pdf = _random_races(seed=2, races=9, max_field=8)
+    pdf["x"] = np.arange(len(pdf), dtype=float)
+    # A row without a race gets no pairs.
+    pdf = pd.concat([pdf, pd.DataFrame({"race_id": [None], "rid": [999], "rel": [3], "s": [0.5], "x": [-1.0]})],
+                    ignore_index=True)
+    monkeypatch.setattr(learning, "PAIR_BLOCK", 5)
+    got = pd.concat(list(learning._lambda_partition(iter([pdf.iloc[:20], pdf.iloc[20:]])))).set_index("rid")
+    assert len(got) == len(pdf) and (got["x"] == pdf.set_index("rid")["x"]).all()
+    assert got.loc[999, "g"] == 0.0 and got.loc[999, "h"] == 0.0
+    for rid, (g, h) in _pairs_reference(pdf.dropna(subset=["race_id"])).items():
+        assert abs(got.loc[rid, "g"] - g) < 1e-12 and abs(got.loc[rid, "h"] - h) < 1e-12
+
+
 def test_block_path_for_oversized_races_matches(spark, monkeypatch):
     pdf = _random_races(seed=1, races=4, max_field=12)
     df = spark.createDataFrame(pdf).select(
@@ -52,7 +67,8 @@ def test_block_path_for_oversized_races_matches(spark, monkeypatch):
     )
     expected = _pairs_reference(pdf)
     monkeypatch.setattr(learning, "PAIR_BLOCK", 3)
-    got = {r.rid: (r.g, r.h) for r in learning._gradients(df, len(pdf)).collect()}
+    sized = df.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("race_id")))
+    got = {r.rid: (r.g, r.h) for r in learning._oversized_gradients(sized).collect()}
     assert set(got) == set(expected)
     for rid, (g, h) in expected.items():
         assert abs(got[rid][0] - g) < 1e-9 and abs(got[rid][1] - h) < 1e-9
