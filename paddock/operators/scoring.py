@@ -93,10 +93,14 @@ def score_rules(features: DataFrame) -> DataFrame:
 
 
 def top_signals(df: DataFrame, k: int = 3, signals=SIGNALS) -> DataFrame:
-    """Add ``top_signals``: the k largest |contribution| as (signal, contribution), ties by name."""
+    """Add ``top_signals``: the k largest |contribution| as (signal, contribution), ties by name.
+
+    Sizes are compared at 12 decimals, so contributions equal up to floating
+    point noise count as ties and the name decides, on any engine.
+    """
     items = [
         F.struct(
-            (-F.abs(F.col(f"contrib_{n}"))).alias("key"),
+            (-F.round(F.abs(F.col(f"contrib_{n}")), 12)).alias("key"),
             F.lit(n).alias("signal"),
             F.col(f"contrib_{n}").alias("contribution"),
         )

@@ -21,7 +21,7 @@ PER_COLUMN = {"prior_career", "prior_form"}
 HISTORY_ROWS = {
     "feature_matrix", "signal_zscores", "rule_contributions", "rule_score", "race_softmax", "fair_odds",
     "expected_value", "kelly_stake", "confidence", "risk_flags", "price_races", "runner_facts", "value_picks",
-    "bets_model_top", "bets_favourite", "bets_value_flat", "bets_value_kelly", "settle_bets",
+    "bets_model_top", "bets_favourite", "bets_value_flat", "bets_value_kelly", "settle_bets", "top_signals",
 }
 HISTORY_AGGREGATES = {
     "ranking_metrics", "probability_metrics", "compare_strategies", "strategy_summary", "max_drawdown",
