@@ -71,17 +71,18 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, s
         F.col("_n").alias("group_size")), "copies")
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), digest(text).alias("text_digest"))
+    collided = not groups.where(F.col("_text").isNotNull()).isEmpty()
+    # Rows that repeat both doc_id and text are numbered before the join, so that no task gets a whole group of copies.
+    turn = F.row_number().over(Window.partitionBy("doc_id", "text_digest", *["text"] * collided).orderBy(F.lit(0)))
+    rows = rows.select("doc_id", "text_digest", *["text"] * collided, turn.alias("_turn"))
     same = rows["text_digest"] == groups["_digest"]
-    if not groups.where(F.col("_text").isNotNull()).isEmpty():
+    if collided:
         same = same & (groups["_text"].isNull() | (groups["_text"] == rows["text"]))
-    found = rows.join(groups, same, "left")
-    size = F.coalesce("group_size", F.lit(1))
-    keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
-    found = found.select("doc_id", keep.alias("keep_id"), size.cast("long").alias("group_size"), "text_digest")
-    # Only rows that repeat their group's doc_id compete here; others are told apart by doc_id alone.
-    first = F.row_number().over(Window.partitionBy("doc_id", "text_digest").orderBy("group_size")) == 1
-    return found.select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id").eqNullSafe(F.col("keep_id")) & first).alias("kept"), "text_digest")
+    single = F.col("group_size").isNull()
+    keep = F.when(single, F.col("doc_id")).otherwise(F.col("keep_id"))
+    return rows.join(groups, same, "left").select(
+        "doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        (F.col("doc_id").eqNullSafe(keep) & (F.col("_turn") == 1)).alias("kept"), "text_digest")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
