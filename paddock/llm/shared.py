@@ -23,6 +23,17 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
+ROWS_PER_TASK = 250_000
+
+
+def in_few_tasks(df: DataFrame, rows: int) -> DataFrame:
+    """Spread a table of at most ``rows`` narrow rows over no more tasks than it needs.
+
+    What fits one task is then grouped and joined there without any shuffle.
+    """
+    return df.coalesce(-(-rows // ROWS_PER_TASK) or 1)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back, so that a lost executor costs no recomputation."""
     path = work_path(df.sparkSession, name)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.components import connected_components
-from paddock.llm.shared import stored
+from paddock.llm.shared import in_few_tasks, stored
 from paddock.sources.tables import read_table
 
 BITS = 64
@@ -98,6 +98,7 @@ def close_fingerprints(marks: DataFrame, distance: int = 2, crowd: int = 50) ->
     keyed = marks.select("fp", key.alias("blocks", "value"))
     shared = keyed.groupBy("blocks", "value").agg(F.count("*").alias("n")).where("n > 1")
     met = stored(keyed.join(shared, ["blocks", "value"]), "blocks")
+    met = in_few_tasks(met, met.count())
     few = met.where(F.col("n") <= crowd)
     a, b = few.select("blocks", "value", F.col("fp").alias("a")), few.select("blocks", "value", F.col("fp").alias("b"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
@@ -115,8 +116,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     doc_id belong to their group but never name it.
     """
     marked = stored(fingerprints(docs, shingle), "fingerprints")
+    marked = in_few_tasks(marked, marked.count())
     first = stored(marked.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("doc_id").alias("first_id")), "distinct")
-    found = connected_components(close_fingerprints(first.select("fp"), distance))
+    first = in_few_tasks(first, first.count())
+    links = close_fingerprints(first.select("fp"), distance)
+    found = connected_components(links)
     grouped = first.join(found, first["fp"] == found["node"], "left").select(
         "fp", "first_id", F.coalesce("component", "fp").alias("component"))
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
