@@ -35,11 +35,11 @@ LANES = 1 << 13
 @dataclass(frozen=True)
 class TreeSettings:
     depth: int = 5
-    min_share: float = 2e-5
+    min_share: float = 1e-6
     #: Evidence, in nats, that a context's next symbols differ from those of its shorter form.
-    min_divergence: float = 30.0
+    min_divergence: float = 6.0
     #: Weight of the shorter context's distribution, in observations.
-    smoothing: float = 5.0
+    smoothing: float = 2.0
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,7 @@ def gram_counts(texts: DataFrame, depth: int) -> DataFrame:
 
 
 def frequent_contexts(grams: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Contexts that precede at least ``min_share`` of all symbols: length, context, total, next (symbol and count)."""
+    """Contexts that precede at least ``min_share`` of all symbols: length, context, total, symbols and counts."""
     total = grams.agg(F.sum("n")).first()[0] or 0
     lengths = F.explode(F.filter(
         F.array(*[F.struct(F.lit(k).alias("length"), F.expr(f"shiftright(gram, 8) & {(1 << 8 * k) - 1}L").alias("context"),
@@ -110,33 +110,33 @@ def frequent_contexts(grams: DataFrame, settings: TreeSettings) -> DataFrame:
     rows = grams.select((F.col("gram").bitwiseAND(F.lit(255))).cast("int").alias("symbol"), "n", lengths.alias("c"))
     pairs = rows.groupBy("c.length", "c.context", "symbol").agg(F.sum("n").alias("n"))
     found = pairs.groupBy("length", "context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("symbol", "n")).alias("next"))
-    return found.where(F.col("total") >= max(1.0, total * settings.min_share))
+    return found.where(F.col("total") >= max(1.0, total * settings.min_share)).select(
+        "length", "context", "total", F.col("next.symbol").alias("symbols"), F.col("next.n").alias("counts"))
 
 
 def grow_tree(contexts: list, settings: TreeSettings) -> SuffixTree:
     """Keep the contexts that pass the divergence test and build the automaton over them."""
-    counts: dict[bytes, np.ndarray] = {b"": np.zeros(BYTES)}
-    for row in contexts:
-        seen = np.zeros(BYTES)
-        for symbol, n in row["next"]:
-            seen[symbol] = n
-        counts[int(row["context"]).to_bytes(row["length"], "big")] = seen
-    kept = {b"": (counts[b""] + 1) / (counts[b""].sum() + BYTES)}
-    for context in sorted(counts, key=len)[1:]:
+    rows = sorted((r["length"], int(r["context"]).to_bytes(r["length"], "big"), r["symbols"], r["counts"]) for r in contexts)
+    occurring, n = (np.array(rows[0][2]), np.array(rows[0][3], dtype=float)) if rows else (np.zeros(0, int), np.zeros(0))
+    # Bytes that never occurred behave alike and share the last class.
+    used = np.sort(occurring)
+    classes = np.full(BYTES, len(used), dtype=np.int64)
+    classes[used] = np.arange(len(used))
+    first = np.ones(len(used) + 1)
+    first[classes[occurring]] += n
+    kept = {b"": first / (n.sum() + BYTES)}
+    for _, context, symbols, seen in rows[1:]:
         if END in context[1:]:
             continue
         shorter = context[1:]
         while shorter not in kept:
             shorter = shorter[1:]
-        seen, before = counts[context], kept[shorter]
-        total, some = seen.sum(), seen > 0
-        if (seen[some] * np.log(seen[some] / total / before[some])).sum() >= settings.min_divergence:
-            kept[context] = (seen + settings.smoothing * before) / (total + settings.smoothing)
-    # Bytes that never occurred behave alike and share a class.
-    used = np.flatnonzero(counts[b""])
-    classes = np.full(BYTES, len(used), dtype=np.int64)
-    classes[used] = np.arange(len(used))
-    pick = np.append(used, np.setdiff1d(np.arange(BYTES), used)[:1])
+        before, at, seen = kept[shorter], classes[symbols], np.array(seen, dtype=float)
+        total = seen.sum()
+        if (seen * np.log(seen / total / before[at])).sum() >= settings.min_divergence:
+            mixed = settings.smoothing * before
+            mixed[at] += seen
+            kept[context] = mixed / (total + settings.smoothing)
     states = sorted({c[:i] for c in kept for i in range(len(c) + 1)}, key=lambda c: (len(c), c))
     number = {c: i for i, c in enumerate(states)}
     following = np.zeros((len(states), len(used) + 1), dtype=np.int32)
@@ -148,7 +148,7 @@ def grow_tree(contexts: list, settings: TreeSettings) -> SuffixTree:
             parent, last = number[state[:-1]], classes[state[-1]]
             fallback[i] = following[fallback[parent], last] if parent else 0
             following[i] = following[fallback[i]]
-        scores[i] = np.log10(kept[state][pick]) if state in kept else scores[fallback[i]]
+        scores[i] = np.log10(kept[state]) if state in kept else scores[fallback[i]]
         if i == 0:
             for child in states:
                 if len(child) == 1:
