@@ -28,6 +28,7 @@ MIN_WORDS = 50
 SEED = 10
 WINDOW = MIN_WORDS - SEED + 1
 SIDE = MIN_WORDS - SEED
+THIN = 20
 # Each suffix is also compared with a few neighbours further away, as the nearest may have other words on its left.
 NEIGHBOURS = 4
 
@@ -46,7 +47,12 @@ def selected_positions(seeds: np.ndarray) -> np.ndarray:
     """Positions that hold the smallest seed of some window, ties included."""
     least = _extreme(seeds, WINDOW, np.minimum)
     edge = np.zeros(WINDOW - 1, dtype=np.uint64)
-    return np.flatnonzero(_extreme(np.concatenate([edge, least, edge]), WINDOW, np.maximum) == seeds)
+    at = np.flatnonzero(_extreme(np.concatenate([edge, least, edge]), WINDOW, np.maximum) == seeds)
+    # Text that repeats itself has the same seed again and again: one position in THIN words is enough there.
+    new = np.append(True, seeds[at[1:]] != seeds[at[:-1]])
+    last = np.append(new[1:], True)
+    step = (at - at[new][np.cumsum(new) - 1]) // THIN
+    return at[new | last | np.append(True, step[1:] != step[:-1])]
 
 
 def _suffixes(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
@@ -65,21 +71,43 @@ def _suffixes(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return at, seeds[at], marks[at[:, None] + SIDE + SEED + side], marks[at[:, None] + SIDE - 1 - side]
 
 
+def _met(suffixes: pd.DataFrame) -> pd.DataFrame:
+    """Settle suffixes that are equal on both sides within a batch.
+
+    They match each other in full, so all are marked as ``met`` and only one of
+    them goes on (as a second row) to meet those of other batches.
+    """
+    same = suffixes.groupby("side", sort=False)["row"]
+    met = (same.transform("min") != same.transform("max")).to_numpy()
+    met &= suffixes["to"].to_numpy() - suffixes["from"].to_numpy() >= MIN_WORDS
+    ahead = suffixes[~met | ~suffixes.duplicated("side").to_numpy()].assign(met=False)
+    done = suffixes[met].assign(met=True, right=b"", left=b"")
+    # Settled rows need no company and are dealt out evenly.
+    done["seed"] = done["row"] * 1_000_003 + done["at"]
+    return pd.concat([ahead, done], ignore_index=True).drop(columns="side")
+
+
 def sparse_suffixes(docs: DataFrame) -> DataFrame:
-    """One row per selected suffix: seed, right and left (word marks), doc_id, row and at (its word position)."""
+    """One row per selected suffix: seed, right and left (word marks), doc_id, row, at (its word position), from and to (how
+    far the marks reach) and met."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, row, text in zip(batch["doc_id"], batch["row"], batch["text"], strict=True):
-                found = _suffixes(text)
-                if found is not None:
-                    at, seeds, right, left = found
-                    yield pd.DataFrame({"seed": seeds.view(np.int64), "right": [r.tobytes() for r in right],
-                                        "left": [r.tobytes() for r in left], "doc_id": doc_id, "row": row, "at": at})
+            kept = [(i, found) for i, text in enumerate(batch["text"]) if (found := _suffixes(text)) is not None]
+            if not kept:
+                continue
+            source = np.repeat([i for i, _ in kept], [len(found[0]) for _, found in kept])
+            at, seeds, right, left = (np.concatenate([found[k] for _, found in kept]) for k in range(4))
+            rights, lefts = (x.view(f"V{2 * SIDE}").ravel().tolist() for x in (np.ascontiguousarray(right), np.ascontiguousarray(left)))
+            side = [xxhash.xxh64_intdigest(a + b) for a, b in zip(rights, lefts, strict=True)]
+            yield _met(pd.DataFrame({
+                "seed": seeds.view(np.int64), "right": rights, "left": lefts, "doc_id": batch["doc_id"].to_numpy()[source],
+                "row": batch["row"].to_numpy()[source], "at": at,
+                "from": at - (left > 0).sum(axis=1), "to": at + SEED + (right > 0).sum(axis=1), "side": np.array(side, dtype=np.uint64) ^ seeds}))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-    return rows.mapInPandas(cut, f"seed long, right binary, left binary, doc_id {kind}, row long, at int")
+    return rows.mapInPandas(cut, f"seed long, right binary, left binary, doc_id {kind}, row long, at int, from int, to int, met boolean")
 
 
 def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -92,6 +120,10 @@ def _matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Compare each suffix of a sorted run with its neighbours and extend what they share to both sides."""
     before: pd.DataFrame | None = None
     for batch in batches:
+        done = batch[batch["met"]]
+        if len(done):
+            yield pd.DataFrame({"doc_id": done["doc_id"], "row": done["row"], "start": done["from"], "end": done["to"]})
+        batch = batch[~batch["met"]]
         rows = batch if before is None else pd.concat([before, batch], ignore_index=True)
         before = rows.tail(NEIGHBOURS)
         seed, row, at = (rows[c].to_numpy() for c in ("seed", "row", "at"))
