@@ -39,7 +39,7 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def trim_ws(c: Column | str) -> Column:
-    """Trim any Unicode white space (tabs included) from both ends."""
+    """Trim ASCII white space (tabs and line breaks included) from both ends."""
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")
 
 
@@ -51,8 +51,10 @@ def parse_double(c: Column | str) -> Column:
 
 def parse_long(c: Column | str) -> Column:
     """Text to long, accepting only whole numbers (``3.0`` gives 3, ``3.5`` NULL)."""
-    d = parse_double(c)
-    return F.when(d == F.floor(d), d.try_cast("long"))
+    t, d = trim_ws(c), parse_double(c)
+    # Plain digits never pass through a double, which would merge ids above 2^53.
+    plain = F.regexp_extract(t, r"^([+-]?[0-9]+)(\.0+)?$", 1)
+    return F.when(plain != "", plain.try_cast("long")).when(d == F.floor(d), d.try_cast("long"))
 
 
 def safe_div(num: Column, den: Column, default=None) -> Column:

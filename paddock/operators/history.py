@@ -1,7 +1,7 @@
 """Point-in-time history of horses, jockeys and trainers.
 
 An entity's history is its rows ordered by date (nulls last), race_id,
-horse_no (nulls last) and horse_id. Every value here uses only rows that come
+horse_no (nulls last) and horse_id; repeated rows follow their copy number. Every value here uses only rows that come
 earlier in that order (``mode="row"``) or that belong to strictly earlier races
 (``mode="race"``, which never lets runners of one race see each other).
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 UNDATED = _dt.date(9999, 12, 31)
 BLOCK_DATE = "_block_date"
+COPY = "_copy"
 
 
 def _in_block_order() -> list[Column]:
@@ -32,10 +33,16 @@ def _in_block_order() -> list[Column]:
     # ordered by their outcome as well, so every run gives the same history.
     return [
         F.asc("race_id"), F.asc_nulls_last("horse_no"), F.asc("horse_id"),
-        F.asc_nulls_last("result"), F.asc_nulls_last("won"),
+        F.asc_nulls_last("result"), F.asc_nulls_last("won"), F.asc(COPY),
     ]
 
 
+def _with_copy_number(df: DataFrame) -> DataFrame:
+    """Number the repeats of a runner row once, so that every entity's history puts the same copy first."""
+    row = ["race_id", "horse_no", "horse_id", "jockey_id", "trainer_id", "date", "result", "won"]
+    return df.withColumn(COPY, F.row_number().over(Window.partitionBy(*row).orderBy(*[c for c in df.columns if c not in row])))
+
+
 def _win_flag() -> Column:
     return F.coalesce((F.col("won") == 1).cast("long"), F.lit(0).cast("long"))
 
@@ -66,6 +73,8 @@ def entity_history(
         raise ValueError(f"unknown history mode {mode!r}; use 'row' or 'race'")
     w = form_window
     cols = df.columns
+    if COPY not in cols:
+        df = _with_copy_number(df)
     # NULL keys stay in the same pipeline (no filter and union, which would
     # evaluate the input twice): the key is split into a non-null value and a
     # NULL flag, NULL-key rows form their own blocks, and their outputs are
@@ -173,23 +182,23 @@ ENTITIES = [("horse_id", "horse", 3), ("jockey_id", "jockey", 20), ("trainer_id"
 
 def prior_career(df: DataFrame, mode: str = "row") -> DataFrame:
     """Career runs, win rate and place rate of horse, jockey and trainer before each row."""
-    out = df
+    out = _with_copy_number(df)
     for key, prefix, _ in ENTITIES:
         out = entity_history(out, key, prefix, mode=mode)
-    return out
+    return out.drop(COPY)
 
 
 def prior_form(df: DataFrame, mode: str = "row") -> DataFrame:
     """Mean won and mean result over each entity's previous rows (3 for horses, 20 otherwise)."""
-    out = df
+    out = _with_copy_number(df)
     for key, prefix, w in ENTITIES:
         out = entity_history(out, key, prefix, form_window=w, mode=mode, career=False)
-    return out
+    return out.drop(COPY)
 
 
 def all_history(df: DataFrame, mode: str = "row") -> DataFrame:
     """Career, form and days since last run in one pass per entity (three shuffles in all)."""
-    out = df
+    out = _with_copy_number(df)
     for key, prefix, w in ENTITIES:
         out = entity_history(out, key, prefix, form_window=w, mode=mode, days_since=(prefix == "horse"))
-    return out
+    return out.drop(COPY)

@@ -108,9 +108,10 @@ def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Role and leak verdict of every model input."""
-    Workspace.of(spark, data_dir).runner_table()
-    return audit.audit_columns(spark)
+    """Role and leak verdict of every input column of the feature table; a leak is an error."""
+    inputs = [c for c in feature_matrix(spark, data_dir).columns if c not in (*IDS, "date", "y")]
+    audit.assert_no_leakage(inputs)
+    return audit.audit_columns(spark, inputs)
 
 
 def audit_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,6 +157,10 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.answer_questions(routed, comparisons, briefings, picks, contexts)
 
 
+# An unknown fact is stated as null, so that a model doesn't guess it.
+NULLS_TOO = {"ignoreNullFields": "false"}
+
+
 def grounded_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model prompts grounded in computed facts; nothing is sent anywhere."""
     priced = _priced(spark, data_dir)
@@ -165,7 +169,7 @@ def grounded_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("runner").alias("kind"),
         F.concat(F.col("race_id").cast("string"), F.lit("-"), F.col("horse_id").cast("string")).alias("subject"),
         F.lit(RUNNER_PROMPT_SYSTEM).alias("system"),
-        F.concat(F.lit("Explain this runner's rating and price.\nFACTS: "), F.to_json(F.struct(*facts.columns))).alias("prompt"),
+        F.concat(F.lit("Explain this runner's rating and price.\nFACTS: "), F.to_json(F.struct(*facts.columns), NULLS_TOO)).alias("prompt"),
         F.lit(250).alias("max_tokens"),
     )
     summaries = narration.race_summaries(priced)
@@ -175,21 +179,23 @@ def grounded_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat(F.lit("Brief this race.\nFACTS: "), F.to_json(F.struct(
             "race_id", "venue", F.date_format("date", "yyyy-MM-dd").alias("date"), "distance", "going", "race_class",
             "favourite_horse_id", "top_runners", "value_runners",
-        ))).alias("prompt"),
+        ), NULLS_TOO)).alias("prompt"),
         F.lit(500).alias("max_tokens"),
     )
     comparisons = head_to_head(spark, data_dir)
     compare = comparisons.select(
         F.lit("compare").alias("kind"), F.col("question_id").cast("string").alias("subject"),
         F.lit(COMPARE_PROMPT_SYSTEM).alias("system"),
-        F.concat(F.lit("Compare these horses.\nFACTS: "), F.to_json(F.struct("race_id", "entries"))).alias("prompt"),
+        F.concat(F.lit("Compare these horses.\nFACTS: "), F.to_json(F.struct("race_id", "entries"), NULLS_TOO)).alias("prompt"),
         F.lit(400).alias("max_tokens"),
     )
-    contexts = retrieve_context(spark, data_dir)
+    asked = _routed(spark, data_dir).select("question_id", F.col("text").alias("question"))
+    contexts = retrieve_context(spark, data_dir).join(asked, "question_id")
     rag = contexts.select(
         F.lit("rag").alias("kind"), F.col("question_id").cast("string").alias("subject"),
         F.lit(RAG_PROMPT_SYSTEM).alias("system"),
-        F.concat(F.lit("Answer from these race cards.\nFACTS: "), F.to_json(F.struct("context", "evidence"))).alias("prompt"),
+        F.concat(F.lit("Answer from these race cards.\nQUESTION: "), F.coalesce("question", F.lit("")),
+                 F.lit("\nFACTS: "), F.to_json(F.struct("context", "evidence"), NULLS_TOO)).alias("prompt"),
         F.lit(600).alias("max_tokens"),
     )
     return runner.unionByName(race).unionByName(compare).unionByName(rag)

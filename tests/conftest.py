@@ -20,6 +20,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "12g")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )
