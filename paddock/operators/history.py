@@ -40,7 +40,8 @@ def _in_block_order() -> list[Column]:
 def _with_copy_number(df: DataFrame) -> DataFrame:
     """Number the repeats of a runner row once, so that every entity's history puts the same copy first."""
     row = ["race_id", "horse_no", "horse_id", "jockey_id", "trainer_id", "date", "result", "won"]
-    return df.withColumn(COPY, F.row_number().over(Window.partitionBy(*row).orderBy(*[c for c in df.columns if c not in row])))
+    others = [c for c in df.columns if c not in row] or row
+    return df.withColumn(COPY, F.row_number().over(Window.partitionBy(*row).orderBy(*others)))
 
 
 def _win_flag() -> Column:
