@@ -28,6 +28,7 @@ from paddock.sources.tables import read_table
 STRIPES = 1024
 PERMUTATION_ROUNDS = 16
 MAX_BROADCAST_SOURCES = 10_000
+MAX_BROADCAST_PLACES = 500_000
 
 
 @dataclass(frozen=True)
@@ -228,16 +229,19 @@ def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
     text = docs.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), words(F.col("text")).alias("_words"))
     sources = broadcast_up_to(mix.sources.select("source_no", "source"), MAX_BROADCAST_SOURCES)
     text = text.join(sources, text["_source"].eqNullSafe(sources["source"])).withColumnRenamed("source_no", "_no")
-    places = mix.placed
+    # Where places are few enough to send to every task, only the packed pieces are shuffled.
+    places = broadcast_up_to(mix.placed, MAX_BROADCAST_PLACES)
     rows = text.withColumn("_n", F.size("_words").cast("long")).join(
         places, text["_id"].eqNullSafe(places["doc_id"]) & (F.col("_no") == places["source_no"]) & (F.col("_n") == places["size"]))
     cut = F.slice("_words", (F.col("block") * mix.block_words + F.col("from") - F.col("start") + 1).cast("int"), (F.col("to") - F.col("from")).cast("int"))
-    pieces = _pieces(rows, mix.block_words).select("source_no", "source", "block", F.struct("from", "doc_id", cut.alias("words")).alias("piece"))
+    pieces = _pieces(rows, mix.block_words).select("source_no", "source", "block", F.struct("from", "doc_id", F.array_join(cut, " ").alias("text")).alias("piece"))
     packed = pieces.groupBy("source_no", "source", "block").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
     taken = packed.join(mix.slots, ["source_no", "block"])
     used = F.filter("pieces", lambda p: p["from"] < F.col("n_words"))
-    return taken.select("shard", "slot", "source", F.transform(used, lambda p: p["doc_id"]).alias("doc_ids"), F.array_join(
-        F.slice(F.flatten(F.transform("pieces", lambda p: p["words"])), 1, F.col("n_words").cast("int")), " ").alias("text"))
+    text = F.array_join("pieces.text", " ")
+    # Only a source's last slot uses less than a whole block.
+    text = F.when(F.col("n_words") < mix.block_words, F.call_function("substring_index", text, F.lit(" "), F.col("n_words").cast("int"))).otherwise(text)
+    return taken.select("shard", "slot", "source", F.transform(used, lambda p: p["doc_id"]).alias("doc_ids"), text.alias("text"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
