@@ -220,6 +220,9 @@ def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None
     end), n_known (tokens that occur in training), train_tokens, base_score (sum
     of log10((c + 1) / (N + V + 1)) over tokens) and score (the tree's log10
     probability of the text). NULL is an empty text: just an end.
+
+    The tree needs a large corpus: learned from about a thousand documents or
+    fewer, it can predict unseen texts worse than the baseline does.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.monotonically_increasing_id().alias("row"))
     training = docs.where("NOT held_out")

@@ -186,7 +186,7 @@ def test_chat_folds_events_and_reads_back_exactly(spark):
     assert rows[0].formatted.count("<|im_start|>") == 3
 
 
-def test_suffix_tree_beats_single_words_on_unseen_texts(spark):
+def test_text_scores_count_tokens(spark):
     rng = random.Random(4)
     parts = ["ka", "lo", "mi", "ter", "son"]
     made = [" ".join("".join(rng.choices(parts, k=5)) for _ in range(60)) for _ in range(120)] + [None, "", "ünseen \x00 text"]
@@ -196,8 +196,12 @@ def test_suffix_tree_beats_single_words_on_unseen_texts(spark):
     for r in rows:
         own = [*suffix_tree.tokens(made[r.doc_id]), None]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), sum(counts.values()))
-    unseen = [r for r in rows if r.held_out and r.n_tokens > 9]
-    assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
+
+
+def test_suffix_tree_beats_single_words_on_held_out_documents(spark, data_root):
+    found = suffix_tree.document_scores(spark, str(data_root / "sf0.1")).where("held_out")
+    score, base = found.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base
 
 
 def test_empty_tables(spark):
