@@ -60,6 +60,7 @@ def entity_history(
     mode: str = "row",
     career: bool = True,
     days_since: bool = False,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Add history columns for entity ``key`` to every row of ``df``.
 
@@ -68,7 +69,9 @@ def entity_history(
     ``{prefix}_days_since`` when ``days_since``. Rows with a NULL key belong to
     no history: career values are 0, form is NULL, and they count for no one.
     ``df`` needs ``date``, ``race_id``, ``horse_no``, ``horse_id``, ``won``,
-    ``result`` and ``key``.
+    ``result`` and ``key``. Where ``df`` already carries another entity's
+    history, pass the rows it was added to as ``base``: the block totals are
+    then read from them and not from the longer plan.
     """
     if mode not in ("row", "race"):
         raise ValueError(f"unknown history mode {mode!r}; use 'row' or 'race'")
@@ -80,15 +83,13 @@ def entity_history(
     # evaluate the input twice): the key is split into a non-null value and a
     # NULL flag, NULL-key rows form their own blocks, and their outputs are
     # masked at the end.
-    rows = df.withColumns(
-        {
-            "_kk": F.coalesce(F.col(key).cast("long"), F.lit(0).cast("long")),
-            "_kn": F.col(key).isNull(),
-            BLOCK_DATE: F.coalesce(F.col("date"), F.lit(UNDATED)),
-            "_win": _win_flag(),
-            "_place": _place_flag(),
-        }
-    )
+    keyed = {
+        "_kk": F.coalesce(F.col(key).cast("long"), F.lit(0).cast("long")),
+        "_kn": F.col(key).isNull(),
+        BLOCK_DATE: F.coalesce(F.col("date"), F.lit(UNDATED)),
+        "_win": _win_flag(),
+        "_place": _place_flag(),
+    }
     entity = ["_kk", "_kn"]
     part = [*entity, BLOCK_DATE]
     wb = Window.partitionBy(*part).orderBy(*_in_block_order())
@@ -96,10 +97,7 @@ def entity_history(
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     earlier_races = Window.partitionBy(*part).orderBy("race_id").rangeBetween(Window.unboundedPreceding, -1)
 
-    local = {
-        "_j": F.row_number().over(wb) - 1,
-        "_n_block": F.count(F.lit(1)).over(whole_block),
-    }
+    local = {"_j": F.row_number().over(wb) - 1}
     if career:
         frame = before if mode == "row" else earlier_races
         local["_cnt_in"] = F.count(F.lit(1)).over(frame)
@@ -111,17 +109,19 @@ def entity_history(
         local["_fw_c"] = F.count("won").over(slide)
         local["_fp_s"] = F.coalesce(F.sum("result").over(slide).cast("double"), F.lit(0.0))
         local["_fp_c"] = F.count("result").over(slide)
-    rows = rows.withColumns(local)
+    rows = df.withColumns(keyed).withColumns(local)
 
     aggs = [
         F.count(F.lit(1)).alias("_b_n"),
         F.sum("_win").alias("_b_win"),
         F.sum("_place").alias("_b_plc"),
     ]
+    totals = (df if base is None else base).withColumns(keyed)
     if w:
+        totals = totals.withColumns({"_j": local["_j"], "_n_block": F.count(F.lit(1)).over(whole_block)})
         tail = F.when(F.col("_j") >= F.col("_n_block") - w, F.struct(F.col("_j"), F.col("won"), F.col("result")))
         aggs.append(F.array_sort(F.collect_list(tail)).alias("_b_tail"))
-    blocks = rows.groupBy(*part).agg(*aggs)
+    blocks = totals.groupBy(*part).agg(*aggs)
 
     wk = Window.partitionBy(*entity).orderBy(F.asc(BLOCK_DATE))
     earlier_blocks = wk.rowsBetween(Window.unboundedPreceding, -1)
@@ -183,23 +183,23 @@ ENTITIES = [("horse_id", "horse", 3), ("jockey_id", "jockey", 20), ("trainer_id"
 
 def prior_career(df: DataFrame, mode: str = "row") -> DataFrame:
     """Career runs, win rate and place rate of horse, jockey and trainer before each row."""
-    out = _with_copy_number(df)
+    base = out = _with_copy_number(df)
     for key, prefix, _ in ENTITIES:
-        out = entity_history(out, key, prefix, mode=mode)
+        out = entity_history(out, key, prefix, mode=mode, base=base)
     return out.drop(COPY)
 
 
 def prior_form(df: DataFrame, mode: str = "row") -> DataFrame:
     """Mean won and mean result over each entity's previous rows (3 for horses, 20 otherwise)."""
-    out = _with_copy_number(df)
+    base = out = _with_copy_number(df)
     for key, prefix, w in ENTITIES:
-        out = entity_history(out, key, prefix, form_window=w, mode=mode, career=False)
+        out = entity_history(out, key, prefix, form_window=w, mode=mode, career=False, base=base)
     return out.drop(COPY)
 
 
 def all_history(df: DataFrame, mode: str = "row") -> DataFrame:
-    """Career, form and days since last run in one pass per entity (three shuffles in all)."""
-    out = _with_copy_number(df)
+    """Career, form and days since last run with one join to block totals per entity."""
+    base = out = _with_copy_number(df)
     for key, prefix, w in ENTITIES:
-        out = entity_history(out, key, prefix, form_window=w, mode=mode, days_since=(prefix == "horse"))
+        out = entity_history(out, key, prefix, form_window=w, mode=mode, days_since=(prefix == "horse"), base=base)
     return out.drop(COPY)
