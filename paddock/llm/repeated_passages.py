@@ -6,10 +6,12 @@ smallest hash among the surrounding ones (minimisers). The choice depends on the
 words alone, so two copies of a passage of at least ``MIN_WORDS`` words have at
 least one selected position in common.
 
-The suffixes are sorted by their words. Neighbours in this order share the
-longest continuations; each match is then extended to the right and to the left,
-and counts if it reaches ``MIN_WORDS`` words in all. Long passages have many
-selected positions, whose matches add up to the whole passage.
+The suffixes of all documents are sorted by their words into ranges of equal
+size, so a very common passage spans as many tasks as it needs. Neighbours in
+this order share the longest continuations; each match is then extended to the
+right and to the left, and counts if it reaches ``MIN_WORDS`` words in all.
+Neighbours that a range bound parts meet in a second, small pass. Long passages
+have many selected positions, whose matches add up to the whole passage.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.shared import stored
 from paddock.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -31,6 +34,7 @@ SIDE = MIN_WORDS - SEED
 THIN = 20
 # Each suffix is also compared with a few neighbours further away, as the nearest may have other words on its left.
 NEIGHBOURS = 4
+ORDER = ["seed", "right", "left", "row", "at"]
 
 
 def _extreme(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -82,8 +86,6 @@ def _met(suffixes: pd.DataFrame) -> pd.DataFrame:
     met &= suffixes["to"].to_numpy() - suffixes["from"].to_numpy() >= MIN_WORDS
     ahead = suffixes[~met | ~suffixes.duplicated("side").to_numpy()].assign(met=False)
     done = suffixes[met].assign(met=True, right=b"", left=b"")
-    # Settled rows need no company and are dealt out evenly.
-    done["seed"] = done["row"] * 1_000_003 + done["at"]
     return pd.concat([ahead, done], ignore_index=True).drop(columns="side")
 
 
@@ -117,14 +119,16 @@ def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare each suffix of a sorted run with its neighbours and extend what they share to both sides."""
-    before: pd.DataFrame | None = None
+    """Compare each suffix of a sorted run with its neighbours and extend what they share to both sides.
+
+    The first and last suffixes of the run follow as they came, without start
+    and end: their other neighbours are in the runs before and after.
+    """
+    first = before = None
     for batch in batches:
-        done = batch[batch["met"]]
-        if len(done):
-            yield pd.DataFrame({"doc_id": done["doc_id"], "row": done["row"], "start": done["from"], "end": done["to"]})
-        batch = batch[~batch["met"]]
         rows = batch if before is None else pd.concat([before, batch], ignore_index=True)
+        if first is None or len(first) < NEIGHBOURS:
+            first = rows.head(NEIGHBOURS)
         before = rows.tail(NEIGHBOURS)
         seed, row, at = (rows[c].to_numpy() for c in ("seed", "row", "at"))
         right = np.frombuffer(b"".join(rows["right"]), dtype=np.uint16).reshape(-1, SIDE)
@@ -138,7 +142,24 @@ def _matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 found.append(pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[place], "row": row[place],
                                            "start": at[place] - ahead[enough], "end": at[place] + SEED + after[enough]}))
         if found:
-            yield pd.concat(found, ignore_index=True).drop_duplicates()
+            yield pd.concat(found, ignore_index=True).drop_duplicates().reindex(columns=["doc_id", "start", "end", *ORDER])
+    if first is not None:
+        edge = pd.concat([first, before], ignore_index=True).drop_duplicates(["row", "at"])
+        yield edge.reindex(columns=["doc_id", "start", "end", *ORDER])
+
+
+def shared_spans(suffixes: DataFrame) -> DataFrame:
+    """Spans of words that a document shares with another: doc_id, row, start, end. ``suffixes`` is a stored table."""
+    kind = suffixes.schema["doc_id"].dataType.simpleString()
+    columns = f"doc_id {kind}, start int, end int, seed long, right binary, left binary, row long, at int"
+    span = ["doc_id", "row", "start", "end"]
+    runs = suffixes.where("NOT met").select("doc_id", *ORDER).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+    found = stored(runs.mapInPandas(_matches, columns), "matches")
+    # A few suffixes for each run: those of one seed fit a task.
+    edges = found.where("start IS NULL").select("doc_id", *ORDER).repartition("seed").sortWithinPartitions(*ORDER)
+    across = edges.mapInPandas(_matches, columns)
+    settled = suffixes.where("met").select("doc_id", "row", F.col("from").alias("start"), F.col("to").alias("end"))
+    return settled.unionByName(found.where("start IS NOT NULL").select(span)).unionByName(across.where("start IS NOT NULL").select(span))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -150,9 +171,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     repeat each other as a whole are one long passage. NULL and shorter texts have
     no passages. Repeated rows count as separate documents.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    runs = sparse_suffixes(docs).repartition("seed").sortWithinPartitions("seed", "right", "left", "row", "at")
-    found = runs.mapInPandas(_matches, f"doc_id {kind}, row long, start int, end int")
+    found = shared_spans(stored(sparse_suffixes(docs), "suffixes"))
     spans = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     merged = F.expr("""
         aggregate(spans, cast(array() as array<struct<start:int,end:int>>), (done, x) -> CASE

@@ -121,6 +121,20 @@ def test_repeated_passages_match_all_windows(spark, texts):
     assert found == {i: n for i, n in want.items() if n}
 
 
+def test_a_common_passage_is_found_across_range_bounds(spark):
+    """Made-up texts: one passage in many documents, whose suffixes fill several tasks."""
+    rng = random.Random(6)
+    passage = " ".join(f"p{i}" for i in range(50))
+    texts = [f"{' '.join(rng.choices('abcdefgh', k=30))} {passage} end{i}" for i in range(200)]
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        found = repeated_passages.repeated_passages(documents(spark, texts)).collect()
+    finally:
+        spark.conf.unset(name)
+    assert len(found) == 200 and min(r.n_words for r in found) >= 50
+
+
 def test_mix_meets_targets_and_repeats(spark, texts):
     docs = documents(spark, texts)
     mix = mixing.plan_mix(docs, mixing.repeating_weights(3, 1, 2), block_words=16)
