@@ -38,10 +38,14 @@ def _in_block_order() -> list[Column]:
 
 
 def _with_copy_number(df: DataFrame) -> DataFrame:
-    """Number the repeats of a runner row once, so that every entity's history puts the same copy first."""
-    row = ["race_id", "horse_no", "horse_id", "jockey_id", "trainer_id", "date", "result", "won"]
-    others = [c for c in df.columns if c not in row] or row
-    return df.withColumn(COPY, F.row_number().over(Window.partitionBy(*row).orderBy(*others)))
+    """Number rows that tie on race, horse and outcome once, so that every entity's history puts the same row first.
+
+    They are ordered by jockey, trainer and then the other columns by name.
+    """
+    row = ["race_id", "horse_no", "horse_id", "date", "result", "won"]
+    people = [c for c in ("jockey_id", "trainer_id") if c in df.columns]
+    others = people + sorted(set(df.columns) - {*row, *people})
+    return df.withColumn(COPY, F.row_number().over(Window.partitionBy(*row).orderBy(*(others or row))))
 
 
 def _win_flag() -> Column:

@@ -1,5 +1,5 @@
 -- Zero-filled feature matrix (row history) with the rule model's scores and a few raw columns.
-WITH t AS ({{cleaned_runner_table}}),
+WITH t AS ({{numbered_runner_table}}),
 h AS (
     SELECT *,
         count(*) OVER wh AS h_n, sum(CASE WHEN won = 1 THEN 1 ELSE 0 END) OVER wh AS h_w,
@@ -12,13 +12,13 @@ h AS (
         avg(horse_rating) OVER (PARTITION BY race_id) AS mean_rating
     FROM t
     WINDOW
-        wo AS (PARTITION BY horse_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST),
+        wo AS (PARTITION BY horse_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST, copy_no),
         wh AS (wo ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
         wh3 AS (wo ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
-        wjo AS (PARTITION BY jockey_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST),
+        wjo AS (PARTITION BY jockey_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST, copy_no),
         wj AS (wjo ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
         wj20 AS (wjo ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING),
-        wto AS (PARTITION BY trainer_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST),
+        wto AS (PARTITION BY trainer_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST, copy_no),
         wt AS (wto ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
         wt20 AS (wto ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
 ),

@@ -1,24 +1,24 @@
 -- Career runs, win rate and place rate over all earlier rows of each entity.
-WITH t AS ({{cleaned_runner_table}}),
+WITH t AS ({{numbered_runner_table}}),
 h AS (
     SELECT *,
-        count(*) OVER (PARTITION BY horse_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST
+        count(*) OVER (PARTITION BY horse_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST, copy_no
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS h_n,
-        sum(CASE WHEN won = 1 THEN 1 ELSE 0 END) OVER (PARTITION BY horse_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST
+        sum(CASE WHEN won = 1 THEN 1 ELSE 0 END) OVER (PARTITION BY horse_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST, copy_no
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS h_w,
-        sum(CASE WHEN result BETWEEN 1 AND 3 THEN 1 ELSE 0 END) OVER (PARTITION BY horse_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST
+        sum(CASE WHEN result BETWEEN 1 AND 3 THEN 1 ELSE 0 END) OVER (PARTITION BY horse_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST, copy_no
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS h_p,
-        count(*) OVER (PARTITION BY jockey_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST
+        count(*) OVER (PARTITION BY jockey_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST, copy_no
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS j_n,
-        sum(CASE WHEN won = 1 THEN 1 ELSE 0 END) OVER (PARTITION BY jockey_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST
+        sum(CASE WHEN won = 1 THEN 1 ELSE 0 END) OVER (PARTITION BY jockey_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST, copy_no
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS j_w,
-        sum(CASE WHEN result BETWEEN 1 AND 3 THEN 1 ELSE 0 END) OVER (PARTITION BY jockey_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST
+        sum(CASE WHEN result BETWEEN 1 AND 3 THEN 1 ELSE 0 END) OVER (PARTITION BY jockey_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST, copy_no
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS j_p,
-        count(*) OVER (PARTITION BY trainer_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST
+        count(*) OVER (PARTITION BY trainer_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST, copy_no
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS t_n,
-        sum(CASE WHEN won = 1 THEN 1 ELSE 0 END) OVER (PARTITION BY trainer_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST
+        sum(CASE WHEN won = 1 THEN 1 ELSE 0 END) OVER (PARTITION BY trainer_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST, copy_no
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS t_w,
-        sum(CASE WHEN result BETWEEN 1 AND 3 THEN 1 ELSE 0 END) OVER (PARTITION BY trainer_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST
+        sum(CASE WHEN result BETWEEN 1 AND 3 THEN 1 ELSE 0 END) OVER (PARTITION BY trainer_id ORDER BY date ASC NULLS LAST, race_id, horse_no ASC NULLS LAST, horse_id, result ASC NULLS LAST, won ASC NULLS LAST, copy_no
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS t_p
     FROM t
 )

@@ -1,12 +1,4 @@
-"""Jobs against reference SQL run by DuckDB over the same tables, at sf0.01 and on the odd copy.
-
-Repeated runner rows (exact copies of a runner in a race) are interchangeable
-inside each entity's history, but which copy gets the earlier place may differ
-between engines; that changes those rows' features and, through the race's
-softmax, the whole race's probabilities. Jobs downstream of the history are
-therefore compared exactly outside races holding such copies, and their
-whole-table aggregates within a relative tolerance.
-"""
+"""Jobs against reference SQL run by DuckDB over the same tables, at sf0.01 and on the odd copy."""
 
 import importlib
 import math
@@ -17,17 +9,13 @@ from paddock.plans.sql import available, reference_sql
 from tests.frames import diff, duck
 
 PLAN_MODULES = ["ingest", "features", "market", "backtest", "text", "feeds", "models"]
-PER_COLUMN = {"prior_career", "prior_form"}
-HISTORY_ROWS = {
-    "feature_matrix", "signal_zscores", "rule_contributions", "rule_score", "race_softmax", "fair_odds",
-    "expected_value", "kelly_stake", "confidence", "risk_flags", "price_races", "runner_facts", "value_picks",
-    "bets_model_top", "bets_favourite", "bets_value_flat", "bets_value_kelly", "settle_bets", "top_signals",
-}
+# Which of several equal runners of a race is bet on is open; races with repeated runners are left out for these.
+PICKS = {"bets_model_top", "bets_favourite", "bets_value_flat", "bets_value_kelly", "settle_bets"}
 HISTORY_AGGREGATES = {
     "ranking_metrics", "probability_metrics", "compare_strategies", "strategy_summary", "max_drawdown",
     "calibration_table",
 }
-REL_TOL = 1e-3
+REL_TOL = 1e-6
 
 
 def _job(name):
@@ -41,7 +29,7 @@ def _job(name):
 
 def _close(a, b):
     if isinstance(a, float) and isinstance(b, (float, int)):
-        return math.isclose(a, b, rel_tol=REL_TOL, abs_tol=0.02)
+        return math.isclose(a, b, rel_tol=REL_TOL, abs_tol=1e-6)
     return a == b
 
 
@@ -56,11 +44,7 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     cols = [c[0] for c in cursor.description]
     ref = cursor.fetchall()
     assert cols == df.columns
-    if name in PER_COLUMN:
-        for i in range(3, len(cols)):
-            pick = [0, 1, 2, i]
-            assert diff([[r[j] for j in pick] for r in rows], [[r[j] for j in pick] for r in ref]) == "", cols[i]
-    elif name in HISTORY_AGGREGATES:
+    if name in HISTORY_AGGREGATES:
         key = 0 if cols[0] == "strategy" else None
         a = sorted(rows, key=lambda r: r[0]) if key == 0 else rows
         b = sorted(ref, key=lambda r: r[0]) if key == 0 else ref
@@ -78,7 +62,7 @@ def test_matches_reference_sql(spark, data_root, folder, name):
         for s in last:
             assert ours[s][0] == last[s][0] and _close(ours[s][1], last[s][1])
     else:
-        if name in HISTORY_ROWS:
+        if name in PICKS:
             repeated = {r[0] for r in con.execute(
                 "SELECT race_id FROM runs WHERE race_id IS NOT NULL AND horse_id IS NOT NULL "
                 "GROUP BY race_id, horse_id HAVING count(*) > 1").fetchall()}
