@@ -137,7 +137,37 @@ def audit_split(split_rows: DataFrame) -> DataFrame:
     return out.withColumn("passed", passed)
 
 
+def contradicting_results(table: DataFrame, races: DataFrame) -> DataFrame:
+    """Races whose recorded results contradict each other: race_id and the names of the issues found.
+
+    ``table`` is the cleaned runner table, ``races`` the cleaned race table with
+    ``win_combination1``. Runners are first reduced to one row per horse, so a
+    race is never gathered and exact copies of a row raise no issue. A NULL won,
+    result or horse_no contradicts nothing.
+    """
+    first = F.col("result") == 1
+    horses = table.groupBy("race_id", "horse_id").agg(
+        F.min("result").alias("low"), F.max("result").alias("high"),
+        F.max((F.col("won") == 1) != first).alias("mismatch"),
+        F.collect_set(F.when(first, F.col("horse_no"))).alias("numbers"))
+    won = F.col("low") == 1
+    found = horses.groupBy("race_id").agg(
+        F.min("low").alias("best"), F.count(F.when(won, 1)).alias("winners"), F.max("mismatch").alias("mismatch"),
+        F.max(F.col("low") < F.col("high")).alias("changed"), F.flatten(F.collect_set("numbers")).alias("numbers"))
+    settled = races.select("race_id", "win_combination1")
+    issues = {
+        "no_winner": F.col("best") > 1,
+        "many_winners": F.col("winners") > 1,
+        "won_mismatch": F.col("mismatch"),
+        "changed_result": F.col("changed"),
+        "settlement_mismatch": (F.size("numbers") > 0) & ~F.array_contains("numbers", F.col("win_combination1")),
+    }
+    names = F.array_compact(F.array(*[F.when(holds, F.lit(name)) for name, holds in issues.items()]))
+    return found.join(settled, "race_id", "left").select("race_id", names.alias("issues")).where(F.size("issues") > 0)
+
+
 __all__ = [
     "time_split", "audit_columns", "audit_correlation", "audit_split", "assert_no_leakage", "LeakageError",
+    "contradicting_results",
     "MARKET_FEATURES",
 ]

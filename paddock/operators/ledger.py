@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,23 +75,23 @@ def settle_bets(bets: DataFrame) -> DataFrame:
     return bets.withColumn("returned", returned).withColumn("profit", F.col("returned") - F.col("stake"))
 
 
-def _block_ordered(settled: DataFrame) -> DataFrame:
-    """Local sequence, running profit and running peak inside each (strategy, day) block."""
+def _block_ordered(settled: DataFrame, by: list[str]) -> DataFrame:
+    """Local sequence, running profit and running peak inside each block of one group and day."""
     bdate = F.coalesce(F.col("date"), F.lit(UNDATED))
     df = settled.withColumn("_bdate", bdate)
-    w = Window.partitionBy("strategy", "_bdate").orderBy(
-        F.asc("race_id"), F.desc_nulls_last("edge"), F.asc_nulls_last("horse_no"), F.asc("horse_id")
+    w = Window.partitionBy(*by, "_bdate").orderBy(
+        F.asc("race_id"), F.desc_nulls_last("edge"), F.asc_nulls_last("horse_no"), F.asc("horse_id"), F.asc("profit")
     )
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     df = df.withColumns({"_seq": F.row_number().over(w), "_local": F.sum("profit").over(upto)})
     return df.withColumn("_local_peak", F.max("_local").over(upto))
 
 
-def _block_offsets(local: DataFrame) -> DataFrame:
-    blocks = local.groupBy("strategy", "_bdate").agg(
+def _block_offsets(local: DataFrame, by: list[str]) -> DataFrame:
+    blocks = local.groupBy(*by, "_bdate").agg(
         F.count(F.lit(1)).alias("_b_n"), F.sum("profit").alias("_b_sum"), F.max("_local").alias("_b_peak")
     )
-    wk = Window.partitionBy("strategy").orderBy("_bdate")
+    wk = Window.partitionBy(*by).orderBy("_bdate")
     earlier = wk.rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumns(
         {
@@ -98,30 +100,32 @@ def _block_offsets(local: DataFrame) -> DataFrame:
         }
     )
     return blocks.withColumn("_carry", F.max(F.col("_offset") + F.col("_b_peak")).over(earlier)).select(
-        "strategy", "_bdate", "_off_n", "_offset", "_carry"
+        *by, "_bdate", "_off_n", "_offset", "_carry"
     )
 
 
-def equity_curve(settled: DataFrame, with_peak: bool = False) -> DataFrame:
-    """Per strategy: ``seq`` from 1 in date, race, edge-descending order and cumulative ``equity``."""
-    local = _block_ordered(settled)
-    joined = local.join(_block_offsets(local), on=["strategy", "_bdate"], how="inner")
+def _running_equity(settled: DataFrame, by: list[str]) -> DataFrame:
+    """The settled bets with ``seq``, ``equity`` and its running ``peak`` inside each group of ``by`` (never NULL)."""
+    local = _block_ordered(settled, by)
+    joined = local.join(_block_offsets(local, by), on=[*by, "_bdate"], how="inner")
     equity = F.col("_offset") + F.col("_local")
-    out = joined.withColumns(
+    return joined.withColumns(
         {
             "seq": (F.col("_off_n") + F.col("_seq")).cast("long"),
             "equity": equity,
             "peak": F.greatest(F.col("_carry"), F.col("_offset") + F.col("_local_peak")),
         }
     )
-    cols = ["strategy", "seq", "race_id", "horse_id", "profit", "equity"]
-    return out.select(*cols, "peak") if with_peak else out.select(*cols)
 
 
-def max_drawdown(settled: DataFrame) -> DataFrame:
+def equity_curve(settled: DataFrame) -> DataFrame:
+    """Per strategy: ``seq`` from 1 in date, race, edge-descending order and cumulative ``equity``."""
+    return _running_equity(settled, ["strategy"]).select("strategy", "seq", "race_id", "horse_id", "profit", "equity")
+
+
+def max_drawdown(settled: DataFrame, by: tuple[str, ...] = ("strategy",)) -> DataFrame:
     """Largest fall of equity from its running peak (the peak starts at the first bet's equity)."""
-    curve = equity_curve(settled, with_peak=True)
-    return curve.groupBy("strategy").agg(
+    return _running_equity(settled, list(by)).groupBy(*by).agg(
         F.greatest(F.max(F.col("peak") - F.col("equity")), F.lit(0.0)).alias("max_drawdown")
     )
 
@@ -155,6 +159,59 @@ def strategy_summary(settled: DataFrame, strategies: list[str] | None = None) ->
     ).orderBy("_pos").drop("_pos")
 
 
+def strategy_by_month(settled: DataFrame, dates: DataFrame) -> DataFrame:
+    """Totals and drawdown of every strategy in each calendar month, rounded for reporting.
+
+    ``dates`` (column date) names the days of the backtest: each of their months
+    has a row per strategy, with zeros and a NULL ``roi_pct`` if nothing was bet.
+    Equity starts anew each month. Undated bets belong to no month.
+    """
+    def month(df: DataFrame) -> DataFrame:
+        return df.where("date IS NOT NULL").withColumn("month", F.trunc("date", "month"))
+
+    keys = ["strategy", "month"]
+    bets = month(settled)
+    totals = bets.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("bets"), F.count(F.when(F.col("won") == 1, 1)).alias("wins"),
+        F.sum("stake").alias("staked"), F.sum("profit").alias("profit"))
+    rows = month(dates).select("month").distinct().select(
+        F.explode(F.array(*[F.lit(s) for s in STRATEGIES])).alias("strategy"), "month")
+    found = rows.join(totals, keys, "left").join(max_drawdown(bets, tuple(keys)), keys, "left")
+    amounts = {c: F.round(F.coalesce(c, F.lit(0.0)), 2) for c in ("staked", "profit", "max_drawdown")}
+    return found.select(
+        *keys, *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("bets", "wins")],
+        amounts["staked"].alias("staked"), amounts["profit"].alias("profit"),
+        F.round(F.try_divide(100.0 * F.col("profit"), F.col("staked")), 2).alias("roi_pct"),
+        amounts["max_drawdown"].alias("max_drawdown"))
+
+
+def roi_intervals(settled: DataFrame, resamples: int = 20_000, seed: int = 7) -> DataFrame:
+    """Return on investment per strategy with a 95% interval from resampling whole days of bets.
+
+    Bets of one day share its races and weather, so days are drawn, not bets.
+    Only day totals reach the task of a strategy; their number is bounded by the
+    calendar. Totals are rounded to a millionth, so that the order in which they
+    were added leaves no trace. Undated bets count as one day.
+    """
+    days = settled.groupBy("strategy", "date").agg(
+        F.count(F.lit(1)).alias("bets"), F.round(F.sum("stake"), 6).alias("stake"), F.round(F.sum("profit"), 6).alias("profit"))
+
+    def interval(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("date", na_position="last")
+        stake, profit = rows["stake"].to_numpy(), rows["profit"].to_numpy()
+        n, rng = len(rows), np.random.default_rng(seed)
+        values = []
+        for start in range(0, resamples, 1000):
+            drawn = rng.multinomial(n, np.full(n, 1.0 / n), size=min(1000, resamples - start))
+            values.append((drawn * profit).sum(axis=1) / (drawn * stake).sum(axis=1))
+        lo, hi = np.percentile(np.concatenate(values), [2.5, 97.5])
+        return pd.DataFrame({"strategy": [rows["strategy"].iloc[0]], "bets": [rows["bets"].sum()], "days": [n],
+                             "roi": [profit.sum() / stake.sum()], "lo": [lo], "hi": [hi]})
+
+    return days.groupBy("strategy").applyInPandas(
+        interval, "strategy string, bets long, days long, roi double, lo double, hi double")
+
+
 def compare_strategies(summary: DataFrame) -> DataFrame:
     """Strategy totals rounded for reporting (half away from zero); NULLs stay NULL."""
     return summary.select(

@@ -51,7 +51,7 @@ def devig_multiplicative(df: DataFrame, odds_col: str = "win_odds") -> DataFrame
 
 
 def _book_arrays(df: DataFrame, odds_col: str) -> DataFrame:
-    """Per race: raw book sum, row count and the array of (clipped r, count) over distinct prices."""
+    """Per race: raw book sum, row count and the array of (clipped r, count, raw r) over distinct prices."""
     r = _raw_r(odds_col)
     priced = df.select("race_id", r.alias("r"))
     distinct = priced.groupBy("race_id", "r").agg(F.count(F.lit(1)).alias("c"))
@@ -60,7 +60,7 @@ def _book_arrays(df: DataFrame, odds_col: str) -> DataFrame:
         F.sum(F.col("r") * F.col("c")).alias("raw_sum"),
         F.sum("c").alias("n"),
         F.sum(rc * F.col("c")).alias("clip_sum"),
-        F.collect_list(F.struct(rc.alias("r"), F.col("c").cast("double").alias("c"))).alias("book"),
+        F.collect_list(F.struct(rc.alias("r"), F.col("c").cast("double").alias("c"), F.col("r").alias("raw"))).alias("book"),
     )
 
 
@@ -89,7 +89,7 @@ def _solve_power(books: DataFrame) -> DataFrame:
     norm = F.when(
         F.col("fallback"), F.col("clip_sum")
     ).otherwise(F.expr("aggregate(book, 0D, (a, e) -> a + e.c * power(e.r, k))"))
-    return solved.withColumn("norm", norm).select("race_id", "raw_sum", "k", "fallback", "norm")
+    return solved.withColumn("norm", norm).select(*books.columns, "k", "fallback", "norm")
 
 
 def _solve_shin(books: DataFrame) -> DataFrame:
@@ -116,12 +116,12 @@ def _solve_shin(books: DataFrame) -> DataFrame:
         " / (2D * (1D - z)))"
     )
     norm = F.when(F.col("fallback"), F.col("clip_sum")).otherwise(F.expr(m_sum))
-    return solved.withColumn("norm", norm).select("race_id", "raw_sum", "clip_sum", "z", "fallback", "norm")
+    return solved.withColumn("norm", norm).select(*books.columns, "z", "fallback", "norm")
 
 
 def devig_power(df: DataFrame, odds_col: str = "win_odds") -> DataFrame:
     """Power de-vig: solve sum(r^k) = 1 for k in [0.5, 5] per race; fallback to clipped r / sum."""
-    solved = _solve_power(_book_arrays(df, odds_col))
+    solved = _solve_power(_book_arrays(df, odds_col)).select("race_id", "raw_sum", "k", "fallback", "norm")
     rc = F.least(F.greatest(_raw_r(odds_col), F.lit(CLIP_LO)), F.lit(CLIP_HI))
     val = F.when(F.col("fallback"), rc).otherwise(F.pow(rc, F.col("k"))) / F.col("norm")
     out = df.join(solved, on="race_id", how="left")
@@ -132,7 +132,7 @@ def devig_power(df: DataFrame, odds_col: str = "win_odds") -> DataFrame:
 
 def devig_shin(df: DataFrame, odds_col: str = "win_odds") -> DataFrame:
     """Shin de-vig: solve sum m(z) = 1 for z in [1e-6, 0.5] per race; fallback as for power."""
-    solved = _solve_shin(_book_arrays(df, odds_col))
+    solved = _solve_shin(_book_arrays(df, odds_col)).select("race_id", "raw_sum", "clip_sum", "z", "fallback", "norm")
     rc = F.least(F.greatest(_raw_r(odds_col), F.lit(CLIP_LO)), F.lit(CLIP_HI))
     z = F.col("z")
     m = (F.sqrt(z * z + 4.0 * (1.0 - z) * rc * rc / F.col("clip_sum")) - z) / (2.0 * (1.0 - z))
@@ -143,6 +143,27 @@ def devig_shin(df: DataFrame, odds_col: str = "win_odds") -> DataFrame:
     )
 
 
+def method_gaps(df: DataFrame, odds_col: str = "win_odds") -> DataFrame:
+    """Per race: runners with odds and the largest gap between the three methods' probabilities for one runner.
+
+    Runners at the same price have the same probabilities, so each race's
+    distinct prices are compared and no runner row is joined. Gaps below 1e-6
+    are given as 0, as are races without odds.
+    """
+    solved = _solve_power(_book_arrays(df, odds_col)).withColumnsRenamed({"fallback": "flat_power", "norm": "power_norm"})
+    solved = _solve_shin(solved)
+    gap = F.expr("""
+        aggregate(transform(book, e -> named_struct(
+            'm', e.raw / raw_sum,
+            'p', CASE WHEN flat_power THEN e.r ELSE power(e.r, k) END / power_norm,
+            's', CASE WHEN fallback THEN e.r
+                 ELSE (sqrt(z * z + 4D * (1D - z) * e.r * e.r / clip_sum) - z) / (2D * (1D - z)) END / norm)),
+            0D, (a, e) -> greatest(a, greatest(e.m, e.p, e.s) - least(e.m, e.p, e.s)))""")
+    priced = F.expr("aggregate(book, 0D, (a, e) -> a + CASE WHEN e.raw > 0 THEN e.c ELSE 0D END)").cast("long")
+    found = solved.select("race_id", priced.alias("priced_runners"), F.when(F.col("raw_sum") > 0, gap).alias("gap"))
+    return found.select("race_id", "priced_runners", F.when(F.col("gap") >= 1e-6, F.col("gap")).otherwise(0.0).alias("max_gap"))
+
+
 def devig(df: DataFrame, method: str = "multiplicative", odds_col: str = "win_odds") -> DataFrame:
     if method == "multiplicative":
         return devig_multiplicative(df, odds_col)

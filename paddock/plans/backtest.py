@@ -100,28 +100,52 @@ def value_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.value_picks(_priced(spark, data_dir), EDGE_THRESHOLD, 10)
 
 
-def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-period strategies priced from the rule model with leak-free race history.
+def _test_period(spark, data_dir) -> tuple[DataFrame, DataFrame]:
+    """The priced runners of the test period and the settled bets on them, both stored.
 
     Features use history by race on all rows; rules score only test rows (the
-    split never cuts a race); the priced table, the bet ledger and the
-    comparison are written to the shared work folder.
+    split never cuts a race).
     """
     ws = Workspace.of(spark, data_dir)
-    feats = ws.feature_frame("race")
-    cut = audit.cut_date_frame(ws.runner_table(), 0.7)
-    test = feats.crossJoin(F.broadcast(cut)).filter(F.col("date") >= F.col("cut_date")).drop("cut_date")
-    scored = scoring.score_rules(test).withColumns(
-        {"draw": F.col("draw_raw"), "distance": F.col("distance_raw")}
-    )
-    priced = market.price_races(
-        scored, prob_col="rule_prob", method="multiplicative", keep=["won"], persist=True
-    )
-    base = work_path(spark, "rule-backtest")
-    write_parquet(priced, f"{base}/priced")
-    settled = ledger.settle_bets(ledger.all_bets(priced, EDGE_THRESHOLD, FLAT_STAKE, BANKROLL))
-    write_parquet(settled, f"{base}/ledger")
-    settled = spark.read.parquet(f"{base}/ledger")
-    comparison = ledger.compare_strategies(ledger.strategy_summary(settled))
-    write_parquet(comparison, f"{base}/comparison")
-    return spark.read.parquet(f"{base}/comparison")
+
+    def build():
+        cut = audit.cut_date_frame(ws.runner_table(), 0.7)
+        test = ws.feature_frame("race").crossJoin(F.broadcast(cut)).filter(F.col("date") >= F.col("cut_date")).drop("cut_date")
+        scored = scoring.score_rules(test).withColumns({"draw": F.col("draw_raw"), "distance": F.col("distance_raw")})
+        base = work_path(spark, "rule-backtest")
+        write_parquet(market.price_races(scored, prob_col="rule_prob", method="multiplicative", keep=["won"]), f"{base}/priced")
+        priced = spark.read.parquet(f"{base}/priced")
+        bets = ledger.all_bets(priced, EDGE_THRESHOLD, FLAT_STAKE, BANKROLL)
+        write_parquet(ledger.settle_bets(bets), f"{base}/ledger")
+        return priced, spark.read.parquet(f"{base}/ledger")
+
+    return ws._stage(("test_period",), build)
+
+
+def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-period strategies priced from the rule model with leak-free race history, compared and stored."""
+    path = work_path(spark, "rule-backtest-comparison")
+    write_parquet(ledger.compare_strategies(ledger.strategy_summary(_test_period(spark, data_dir)[1])), path)
+    return spark.read.parquet(path)
+
+
+def strategy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When an edge appeared or vanished: the rule backtest's strategies month by month."""
+    priced, settled = _test_period(spark, data_dir)
+    return ledger.strategy_by_month(settled, priced)
+
+
+def roi_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill or luck: a 95% interval of every strategy's return in the rule backtest."""
+    return ledger.roi_intervals(_test_period(spark, data_dir)[1])
+
+
+def forecast_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule model against the three margin-free market forecasts, on races with full odds and one winner."""
+    rows = Workspace.of(spark, data_dir).rule_scores("race").select("race_id", "win_odds", "won", F.col("rule_prob").alias("rule_model"))
+    fit = rows.groupBy("race_id").agg(
+        (F.count("win_odds") == F.count(F.lit(1))).alias("all_priced"), F.count_if(F.col("won") == 1).alias("winners"))
+    rows = rows.join(fit.where("all_priced AND winners = 1").select("race_id"), "race_id")
+    for method in market.METHODS:
+        rows = market.devig(rows, method).withColumnRenamed("fair_market_prob", method)
+    return evaluation.forecast_scoreboard(rows, ["rule_model", *market.METHODS])

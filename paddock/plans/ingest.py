@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import cleaning
+from paddock.operators import audit, cleaning
 from paddock.plans.workspace import Workspace
 from paddock.session import work_path
-from paddock.sources.tables import csv_round_trip
+from paddock.sources.tables import csv_round_trip, write_parquet
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +91,13 @@ def select_runners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
+
+
+def audit_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Races whose recorded results contradict each other; their runners are written to a quarantine table."""
+    ws = Workspace.of(spark, data_dir)
+    base = work_path(spark, "result-audit")
+    write_parquet(audit.contradicting_results(ws.runner_table(), cleaning.clean_races(ws.table("races"))), f"{base}/issues")
+    found = spark.read.parquet(f"{base}/issues")
+    write_parquet(ws.runner_table().join(found, "race_id", "left_semi"), f"{base}/quarantine")
+    return found

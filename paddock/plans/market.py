@@ -78,6 +78,11 @@ def devig_shin(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*IDS, "win_odds", "z", "fallback", "fair_market_prob")
 
 
+def devig_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per race, how far the three margin-free methods disagree at most: books where the choice matters."""
+    return market.method_gaps(_table(spark, data_dir))
+
+
 def _rule_rows(spark, data_dir):
     return _priced(spark, data_dir).withColumn("p", F.col("model_prob"))
 
