@@ -40,11 +40,11 @@ def _in_block_order() -> list[Column]:
 def _with_copy_number(df: DataFrame) -> DataFrame:
     """Number rows that tie on race, horse and outcome once, so that every entity's history puts the same row first.
 
-    They are ordered by jockey, trainer and then the other columns by name.
+    They are ordered by jockey and trainer, nulls last, and then the other columns by name.
     """
     row = ["race_id", "horse_no", "horse_id", "date", "result", "won"]
     people = [c for c in ("jockey_id", "trainer_id") if c in df.columns]
-    others = people + sorted(set(df.columns) - {*row, *people})
+    others = [F.asc_nulls_last(c) for c in people] + [F.asc(c) for c in sorted(set(df.columns) - {*row, *people})]
     return df.withColumn(COPY, F.row_number().over(Window.partitionBy(*row).orderBy(*(others or row))))
 
 

@@ -35,6 +35,7 @@ SELECT coalesce(t.race_id, f.race_id) AS race_id,
     coalesce(f.place_odds, t.place_odds) AS place_odds,
     coalesce(f.result, t.result) AS result,
     CAST(CASE WHEN t.race_id IS NULL THEN f.won
+         WHEN f.race_id IS NULL THEN t.won
          WHEN coalesce(f.result, t.result) = 1 THEN 1
          WHEN coalesce(f.result, t.result) IS NOT NULL THEN 0
          ELSE t.won END AS INTEGER) AS won,
