@@ -1,17 +1,14 @@
-"""Passages that several documents share, by a sparse suffix array.
-
-A full suffix array has an entry for every word of the corpus. Here only
-suffixes at selected positions are kept: those whose next ``SEED`` words have the
-smallest hash among the surrounding ones (minimisers). The choice depends on the
-words alone, so two copies of a passage of at least ``MIN_WORDS`` words have at
-least one selected position in common.
-
-The suffixes of all documents are sorted by their words into ranges of equal
-size, so a very common passage spans as many tasks as it needs. Neighbours in
-this order share the longest continuations; each match is then extended to the
-right and to the left, and counts if it reaches ``MIN_WORDS`` words in all.
-Neighbours that a range bound parts meet in a second, small pass. Long passages
-have many selected positions, whose matches add up to the whole passage.
+"""Passages that several documents share, by hashes of word windows.
+
+A passage of at least ``MIN_WORDS`` words that two documents share consists of
+windows of that many words that both hold. Every window has a hash, and a window
+counts as repeated if its hash occurs in two documents, however many hold it.
+
+Few windows of a corpus are repeated, so most are ruled out before they are
+compared one by one: the least hash of any ``SEED`` words inside a window (its
+seed) depends on its words alone, and a window whose seed occurs in a single
+document has no copy elsewhere. Consecutive windows mostly have the same seed
+and are kept as one row, a run.
 """
 
 from __future__ import annotations
@@ -24,142 +21,80 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.shared import stored
+from paddock.llm.shared import broadcast_up_to, stored
 from paddock.sources.tables import read_table
 
 MIN_WORDS = 50
-SEED = 10
-WINDOW = MIN_WORDS - SEED + 1
-SIDE = MIN_WORDS - SEED
-THIN = 20
-# Each suffix is also compared with a few neighbours further away, as the nearest may have other words on its left.
-NEIGHBOURS = 4
-ORDER = ["seed", "right", "left", "row", "at"]
+SEED = 10  # MIN_WORDS is a multiple, so a window's hash combines those of its parts
+MAX_BROADCAST_HASHES = 1_000_000
 
 
-def _extreme(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
-    """The minimum or maximum of every ``size`` consecutive values."""
+def _least(values: np.ndarray, size: int) -> np.ndarray:
+    """The minimum of every ``size`` consecutive values."""
     done = 1
     while done < size:
         step = min(done, size - done)
-        values = pick(values[:-step], values[step:])
+        values = np.minimum(values[:-step], values[step:])
         done += step
     return values
 
 
-def selected_positions(seeds: np.ndarray) -> np.ndarray:
-    """Positions that hold the smallest seed of some window, ties included."""
-    least = _extreme(seeds, WINDOW, np.minimum)
-    edge = np.zeros(WINDOW - 1, dtype=np.uint64)
-    at = np.flatnonzero(_extreme(np.concatenate([edge, least, edge]), WINDOW, np.maximum) == seeds)
-    # Text that repeats itself has the same seed again and again: one position in THIN words is enough there.
-    new = np.append(True, seeds[at[1:]] != seeds[at[:-1]])
-    last = np.append(new[1:], True)
-    step = (at - at[new][np.cumsum(new) - 1]) // THIN
-    return at[new | last | np.append(True, step[1:] != step[:-1])]
+def _joined(hashes: np.ndarray, parts: int, apart: int) -> np.ndarray:
+    """A hash, at every position, of ``parts`` hashes that lie ``apart`` from each other."""
+    size = len(hashes) - (parts - 1) * apart
+    found = np.zeros(size, dtype=np.uint64)
+    for i in range(parts):
+        found = (found ^ hashes[i * apart:i * apart + size]) * np.uint64(0x9E3779B97F4A7C15)
+        found ^= found >> np.uint64(29)
+    return found
 
 
-def _suffixes(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
-    """Selected positions with their seed and the marks of the words to the right and left (nearest first, 0: none)."""
+def _windows(text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
+    """The hash and the seed of the window that starts at each word."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if len(words) < MIN_WORDS:
         return None
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
-    seeds = np.zeros(len(words) - SEED + 1, dtype=np.uint64)
-    for i in range(SEED):
-        seeds = (seeds ^ hashes[i:i + len(seeds)]) * np.uint64(0x9E3779B97F4A7C15)
-        seeds ^= seeds >> np.uint64(29)
-    at = selected_positions(seeds)
-    marks = np.concatenate([np.zeros(SIDE, np.uint16), (hashes % np.uint64(65535) + np.uint64(1)).astype(np.uint16), np.zeros(SIDE, np.uint16)])
-    side = np.arange(SIDE)
-    return at, seeds[at], marks[at[:, None] + SIDE + SEED + side], marks[at[:, None] + SIDE - 1 - side]
-
-
-def _met(suffixes: pd.DataFrame) -> pd.DataFrame:
-    """Settle suffixes that are equal on both sides within a batch.
-
-    They match each other in full, so all are marked as ``met`` and only one of
-    them goes on (as a second row) to meet those of other batches.
-    """
-    same = suffixes.groupby("side", sort=False)["row"]
-    met = (same.transform("min") != same.transform("max")).to_numpy()
-    met &= suffixes["to"].to_numpy() - suffixes["from"].to_numpy() >= MIN_WORDS
-    ahead = suffixes[~met | ~suffixes.duplicated("side").to_numpy()].assign(met=False)
-    done = suffixes[met].assign(met=True, right=b"", left=b"")
-    return pd.concat([ahead, done], ignore_index=True).drop(columns="side")
+    seeds = _joined(hashes, SEED, 1)
+    return _joined(seeds, MIN_WORDS // SEED, SEED), _least(seeds, MIN_WORDS - SEED + 1)
 
 
-def sparse_suffixes(docs: DataFrame) -> DataFrame:
-    """One row per selected suffix: seed, right and left (word marks), doc_id, row, at (its word position), from and to (how
-    far the marks reach) and met."""
+def window_runs(docs: DataFrame) -> DataFrame:
+    """Consecutive windows with the same seed: doc_id, row, seed, start (word position of the first) and windows (hashes)."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            kept = [(i, found) for i, text in enumerate(batch["text"]) if (found := _suffixes(text)) is not None]
-            if not kept:
-                continue
-            source = np.repeat([i for i, _ in kept], [len(found[0]) for _, found in kept])
-            at, seeds, right, left = (np.concatenate([found[k] for _, found in kept]) for k in range(4))
-            rights, lefts = (x.view(f"V{2 * SIDE}").ravel().tolist() for x in (np.ascontiguousarray(right), np.ascontiguousarray(left)))
-            side = [xxhash.xxh64_intdigest(a + b) for a, b in zip(rights, lefts, strict=True)]
-            yield _met(pd.DataFrame({
-                "seed": seeds.view(np.int64), "right": rights, "left": lefts, "doc_id": batch["doc_id"].to_numpy()[source],
-                "row": batch["row"].to_numpy()[source], "at": at,
-                "from": at - (left > 0).sum(axis=1), "to": at + SEED + (right > 0).sum(axis=1), "side": np.array(side, dtype=np.uint64) ^ seeds}))
+            source, seed, start, windows = [], [], [], []
+            for i, text in enumerate(batch["text"]):
+                if (found := _windows(text)) is None:
+                    continue
+                hashes, seeds = found
+                first = np.flatnonzero(np.append(True, seeds[1:] != seeds[:-1]))
+                source += [i] * len(first)
+                seed.append(seeds[first].view(np.int64))
+                start.append(first)
+                windows += np.split(hashes.view(np.int64), first[1:])
+            if source:
+                yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[source], "row": batch["row"].to_numpy()[source],
+                                    "seed": np.concatenate(seed), "start": np.concatenate(start), "windows": windows})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-    return rows.mapInPandas(cut, f"seed long, right binary, left binary, doc_id {kind}, row long, at int, from int, to int, met boolean")
+    return rows.mapInPandas(cut, f"doc_id {kind}, row long, seed long, start int, windows array<long>")
 
 
-def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading marks are equal in each row."""
-    differ = (a != b) | (a == 0)
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), SIDE)
+def _in_two_rows(df: DataFrame, key: str, name: str) -> DataFrame:
+    """The values of ``key`` that occur in more than one document."""
+    found = df.groupBy(key).agg(F.min("row").alias("least"), F.max("row").alias("most")).where("least <> most")
+    return broadcast_up_to(stored(found.select(key), name), MAX_BROADCAST_HASHES)
 
 
-def _matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare each suffix of a sorted run with its neighbours and extend what they share to both sides.
-
-    The first and last suffixes of the run follow as they came, without start
-    and end: their other neighbours are in the runs before and after.
-    """
-    first = before = None
-    for batch in batches:
-        rows = batch if before is None else pd.concat([before, batch], ignore_index=True)
-        if first is None or len(first) < NEIGHBOURS:
-            first = rows.head(NEIGHBOURS)
-        before = rows.tail(NEIGHBOURS)
-        seed, row, at = (rows[c].to_numpy() for c in ("seed", "row", "at"))
-        right = np.frombuffer(b"".join(rows["right"]), dtype=np.uint16).reshape(-1, SIDE)
-        left = np.frombuffer(b"".join(rows["left"]), dtype=np.uint16).reshape(-1, SIDE)
-        found = []
-        for lag in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
-            a = np.flatnonzero((seed[lag:] == seed[:-lag]) & (row[lag:] != row[:-lag]))
-            after, ahead = _shared(right[a], right[a + lag]), _shared(left[a], left[a + lag])
-            enough = after + ahead + SEED >= MIN_WORDS
-            for place in (a[enough], a[enough] + lag):
-                found.append(pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[place], "row": row[place],
-                                           "start": at[place] - ahead[enough], "end": at[place] + SEED + after[enough]}))
-        if found:
-            yield pd.concat(found, ignore_index=True).drop_duplicates().reindex(columns=["doc_id", "start", "end", *ORDER])
-    if first is not None:
-        edge = pd.concat([first, before], ignore_index=True).drop_duplicates(["row", "at"])
-        yield edge.reindex(columns=["doc_id", "start", "end", *ORDER])
-
-
-def shared_spans(suffixes: DataFrame) -> DataFrame:
-    """Spans of words that a document shares with another: doc_id, row, start, end. ``suffixes`` is a stored table."""
-    kind = suffixes.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {kind}, start int, end int, seed long, right binary, left binary, row long, at int"
-    span = ["doc_id", "row", "start", "end"]
-    runs = suffixes.where("NOT met").select("doc_id", *ORDER).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
-    found = stored(runs.mapInPandas(_matches, columns), "matches")
-    # A few suffixes for each run: those of one seed fit a task.
-    edges = found.where("start IS NULL").select("doc_id", *ORDER).repartition("seed").sortWithinPartitions(*ORDER)
-    across = edges.mapInPandas(_matches, columns)
-    settled = suffixes.where("met").select("doc_id", "row", F.col("from").alias("start"), F.col("to").alias("end"))
-    return settled.unionByName(found.where("start IS NOT NULL").select(span)).unionByName(across.where("start IS NOT NULL").select(span))
+def repeated_windows(runs: DataFrame) -> DataFrame:
+    """Windows that another document holds too: doc_id, row, start. ``runs`` is a stored table."""
+    met = runs.join(_in_two_rows(runs, "seed", "seeds"), "seed")
+    windows = met.select("doc_id", "row", F.col("start").alias("first"), F.posexplode("windows").alias("at", "window"))
+    windows = windows.select("doc_id", "row", (F.col("first") + F.col("at")).alias("start"), "window")
+    return windows.join(_in_two_rows(windows, "window", "repeated"), "window").select("doc_id", "row", "start")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -171,16 +106,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     repeat each other as a whole are one long passage. NULL and shorter texts have
     no passages. Repeated rows count as separate documents.
     """
-    found = shared_spans(stored(sparse_suffixes(docs), "suffixes"))
-    spans = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    merged = F.expr("""
-        aggregate(spans, cast(array() as array<struct<start:int,end:int>>), (done, x) -> CASE
-            WHEN size(done) > 0 AND x.start <= element_at(done, -1).end
-            THEN concat(slice(done, 1, size(done) - 1),
-                        array(named_struct('start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, x.end))))
-            ELSE concat(done, array(x)) END)""")
+    found = repeated_windows(stored(window_runs(docs), "runs"))
+    rows = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list("start")).alias("starts"))
+    # Windows that overlap or touch are one passage.
+    firsts = F.filter("starts", lambda s, i: (i == 0) | (s - F.get("starts", i - 1) > MIN_WORDS))
+    lasts = F.filter("starts", lambda s, i: (i == F.size("starts") - 1) | (F.get("starts", i + 1) - s > MIN_WORDS))
+    passages = F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("start"), (b + MIN_WORDS).alias("end")))
     n_words = F.aggregate("passages", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return spans.withColumn("passages", merged).select("doc_id", n_words.alias("n_words"), "passages")
+    return rows.withColumn("passages", passages).select("doc_id", n_words.alias("n_words"), "passages")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

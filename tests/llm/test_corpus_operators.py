@@ -135,6 +135,28 @@ def test_a_common_passage_is_found_across_range_bounds(spark):
     assert len(found) == 200 and min(r.n_words for r in found) >= 50
 
 
+def test_a_passage_around_a_very_common_one_is_found(spark):
+    """Made-up texts: two documents share 10 words of their own before 40 words that many others hold too, each going on differently."""
+    rng = random.Random(8)
+    salad = [f"w{i}" for i in range(5000)]
+    common = " ".join(f"c{i}" for i in range(40))
+    for k in range(6):
+        own = " ".join(f"own{k}x{i}" for i in range(10))
+        lead = [own if i in (50, 250) else " ".join(rng.choices(salad, k=10)) for i in range(300)]
+        texts = [f"{a} {common} {' '.join(rng.choices(salad, k=30))}" for a in lead]
+        found = {r.doc_id: r.passages for r in repeated_passages.repeated_passages(documents(spark, texts)).collect()}
+        assert found == {50: [(0, 50)], 250: [(0, 50)]}
+
+
+def test_every_copy_inside_one_document_is_found(spark):
+    rng = random.Random(9)
+    passage = " ".join(f"p{i}" for i in range(50))
+    filler = lambda: " ".join(rng.choices([f"w{i}" for i in range(5000)], k=60))
+    texts = [" ".join(f"{filler()} {passage}" for _ in range(20)), f"{filler()} {passage} {filler()}"]
+    found = {r.doc_id: r.n_words for r in repeated_passages.repeated_passages(documents(spark, texts)).collect()}
+    assert found == {0: 20 * 50, 1: 50}
+
+
 def test_mix_meets_targets_and_repeats(spark, texts):
     docs = documents(spark, texts)
     mix = mixing.plan_mix(docs, mixing.repeating_weights(3, 1, 2), block_words=16)
