@@ -7,9 +7,11 @@ differs clearly from what follows its shorter form. Each kept context's
 distribution is smoothed towards that of the shorter one, and every symbol is
 scored by the longest kept context that precedes it.
 
-Counts come from all training texts. Because a context must make up at least
-``min_share`` of all positions, there are at most ``depth / min_share`` contexts,
-whatever the corpus size: the tree fits every task.
+Counts come from all training texts, and a context needs ``min_count``
+occurrences however large the corpus is, so the tree grows with the corpus. It is
+grown in Spark, one context length after the other. A tree that is small enough
+goes to every task as an automaton; a larger one stays a table with which the
+texts' symbols are joined.
 """
 
 from __future__ import annotations
@@ -30,12 +32,14 @@ END = 10  # the end mark: a line feed, which no word contains
 BYTES = 256
 CHUNK = 1 << 22
 LANES = 1 << 13
+# Contexts times different symbols up to which the tree is sent to every task.
+MAX_CELLS = 1 << 24
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    depth: int = 5
-    min_share: float = 1e-6
+    depth: int = 7
+    min_count: int = 50
     #: Evidence, in nats, that a context's next symbols differ from those of its shorter form.
     min_divergence: float = 6.0
     #: Weight of the shorter context's distribution, in observations.
@@ -73,20 +77,23 @@ def _streams(texts: pd.Series) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _grams(stream: np.ndarray, depth: int) -> np.ndarray:
-    """Each symbol (lowest byte) with up to ``depth`` symbols before it, back to the previous end mark; then zeros."""
+    """A row of bytes for each symbol: up to ``depth`` symbols before it, back to the previous end mark, and itself; zeros first."""
     padded = np.concatenate([np.full(depth, END, np.uint8), np.maximum(stream, 1)])
-    code = np.zeros(len(stream), dtype=np.int64)
+    found = np.zeros((len(stream), depth + 1), dtype=np.uint8)
     known = np.ones(len(stream), dtype=bool)
     for back in range(depth + 1):
         symbols = padded[depth - back:depth - back + len(stream)]
-        code |= np.where(known, symbols, 0).astype(np.int64) << (8 * back)
+        found[:, depth - back] = np.where(known, symbols, 0)
         if back:
             known &= symbols != END
-    return code
+    return found
 
 
 def gram_counts(texts: DataFrame, depth: int) -> DataFrame:
-    """How often each symbol follows each context of up to ``depth`` symbols: gram, n."""
+    """How often each symbol follows each context of ``depth`` symbols: gram (the context and the symbol), n."""
+    width = depth + 1
+    # Eight bytes sort faster as a number.
+    kind = "u8" if width == 8 else f"S{width}"
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -94,30 +101,49 @@ def gram_counts(texts: DataFrame, depth: int) -> DataFrame:
                 for start in range(0, len(stream), CHUNK):
                     lead = stream[max(0, start - depth):start]
                     part = _grams(np.concatenate([lead, stream[start:start + CHUNK]]), depth)[len(lead):]
-                    grams, n = np.unique(part, return_counts=True)
-                    yield pd.DataFrame({"gram": grams, "n": n})
+                    grams, n = np.unique(part.view(kind).ravel(), return_counts=True)
+                    yield pd.DataFrame({"gram": grams.view(f"V{width}").tolist(), "n": n})
 
-    return texts.select("text").mapInPandas(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInPandas(counted, "gram binary, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def frequent_contexts(grams: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Contexts that precede at least ``min_share`` of all symbols: length, context, total, symbols and counts."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    lengths = F.explode(F.filter(
-        F.array(*[F.struct(F.lit(k).alias("length"), F.expr(f"shiftright(gram, 8) & {(1 << 8 * k) - 1}L").alias("context"),
-                           F.expr(f"shiftright(gram, {8 * k}) & 255L").alias("oldest")) for k in range(settings.depth + 1)]),
-        lambda c: (c["length"] == 0) | (c["oldest"] != 0)))
-    rows = grams.select((F.col("gram").bitwiseAND(F.lit(255))).cast("int").alias("symbol"), "n", lengths.alias("c"))
-    pairs = rows.groupBy("c.length", "c.context", "symbol").agg(F.sum("n").alias("n"))
-    found = pairs.groupBy("length", "context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("symbol", "n")).alias("next"))
-    return found.where(F.col("total") >= max(1.0, total * settings.min_share)).select(
-        "length", "context", "total", F.col("next.symbol").alias("symbols"), F.col("next.n").alias("counts"))
+def _contexts(grams: DataFrame, length: int, min_count: int) -> DataFrame:
+    """Contexts of one length with at least ``min_count`` occurrences: context, total and next (symbol and n)."""
+    # Texts that start less than ``length`` symbols before have a zero in front.
+    pair = F.struct(F.substring("gram", length + 1, 1).alias("symbol"), "n")
+    found = grams.where("gram >= X'01'").groupBy(F.substring("gram", 1, length).alias("context"))
+    return found.agg(F.sum("n").alias("total"), F.collect_list(pair).alias("next")).where(F.col("total") >= min_count)
+
+
+def tree_contexts(grams: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The contexts of the tree: context, total, next (symbol, n and p, its probability). ``grams`` is a stored table.
+
+    A context is kept if what follows it differs from what its longest kept shorter form predicts.
+    """
+    levels = [grams]
+    for length in range(settings.depth - 1, -1, -1):
+        shorter = levels[0].groupBy(F.substring("gram", 2, length + 1).alias("gram")).agg(F.sum("n").alias("n"))
+        levels.insert(0, stored(shorter, "grams"))
+    first = F.transform("next", lambda x: F.struct(x["symbol"], x["n"], ((x["n"] + 1) / (F.col("total") + BYTES)).alias("p")))
+    level = stored(_contexts(levels[0], 0, 1).select("context", "total", first.alias("next"), F.lit(True).alias("kept")), "contexts")
+    found = level
+    for length in range(1, settings.depth + 1):
+        before = level.select(F.col("context").alias("_shorter"), F.map_from_arrays("next.symbol", "next.p").alias("_before"))
+        rows = _contexts(levels[length], length, settings.min_count).join(before, F.substring("context", 2, length) == F.col("_shorter"))
+        rows = rows.withColumn("next", F.transform("next", lambda x: F.struct(x["symbol"], x["n"], F.col("_before")[x["symbol"]].alias("p"))))
+        evidence = F.aggregate("next", F.lit(0.0), lambda sum_, x: sum_ + x["n"] * F.log(x["n"] / F.col("total") / x["p"]))
+        rows = rows.withColumn("kept", evidence >= settings.min_divergence)
+        mixed = F.transform("next", lambda x: F.struct(x["symbol"], x["n"], F.when(
+            F.col("kept"), (x["n"] + settings.smoothing * x["p"]) / (F.col("total") + settings.smoothing)).otherwise(x["p"]).alias("p")))
+        level = stored(rows.select("context", "total", mixed.alias("next"), "kept"), "contexts")
+        found = found.unionByName(level)
+    return found.where("kept").drop("kept")
 
 
 def grow_tree(contexts: list, settings: TreeSettings) -> SuffixTree:
-    """Keep the contexts that pass the divergence test and build the automaton over them."""
-    rows = sorted((r["length"], int(r["context"]).to_bytes(r["length"], "big"), r["symbols"], r["counts"]) for r in contexts)
-    occurring, n = (np.array(rows[0][2]), np.array(rows[0][3], dtype=float)) if rows else (np.zeros(0, int), np.zeros(0))
+    """Build the automaton over the tree's contexts."""
+    rows = sorted(((bytes(r["context"]), [s[0] for s in r["symbols"]], r["counts"]) for r in contexts), key=lambda r: (len(r[0]), r[0]))
+    occurring, n = (np.array(rows[0][1]), np.array(rows[0][2], dtype=float)) if rows else (np.zeros(0, int), np.zeros(0))
     # Bytes that never occurred behave alike and share the last class.
     used = np.sort(occurring)
     classes = np.full(BYTES, len(used), dtype=np.int64)
@@ -125,18 +151,13 @@ def grow_tree(contexts: list, settings: TreeSettings) -> SuffixTree:
     first = np.ones(len(used) + 1)
     first[classes[occurring]] += n
     kept = {b"": first / (n.sum() + BYTES)}
-    for _, context, symbols, seen in rows[1:]:
-        if END in context[1:]:
-            continue
+    for context, symbols, seen in rows[1:]:
         shorter = context[1:]
         while shorter not in kept:
             shorter = shorter[1:]
-        before, at, seen = kept[shorter], classes[symbols], np.array(seen, dtype=float)
-        total = seen.sum()
-        if (seen * np.log(seen / total / before[at])).sum() >= settings.min_divergence:
-            mixed = settings.smoothing * before
-            mixed[at] += seen
-            kept[context] = mixed / (total + settings.smoothing)
+        mixed = settings.smoothing * kept[shorter]
+        mixed[classes[symbols]] += seen
+        kept[context] = mixed / (sum(seen) + settings.smoothing)
     states = sorted({c[:i] for c in kept for i in range(len(c) + 1)}, key=lambda c: (len(c), c))
     number = {c: i for i, c in enumerate(states)}
     following = np.zeros((len(states), len(used) + 1), dtype=np.int32)
@@ -193,11 +214,33 @@ def log_probabilities(tree: SuffixTree, texts: pd.Series) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0)
 
 
-def fit_tree(texts: DataFrame, settings: TreeSettings | None = None) -> SuffixTree:
-    """Learn the tree from every row of ``texts`` (column text)."""
-    settings = settings or TreeSettings()
-    grams = stored(gram_counts(texts, settings.depth), "grams")
-    return grow_tree(frequent_contexts(grams, settings).collect(), settings)
+def fit_tree(texts: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Learn the tree's contexts from every row of ``texts`` (column text); see :func:`tree_contexts`."""
+    return stored(tree_contexts(stored(gram_counts(texts, settings.depth), "grams"), settings), "tree")
+
+
+def joined_scores(texts: DataFrame, contexts: DataFrame, settings: TreeSettings) -> DataFrame:
+    """log10 probability of each text by joins with the table of contexts: row, score. ``texts`` is a stored table."""
+    depth = settings.depth
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row, text in zip(batch["row"], batch["text"], strict=True):
+                for _, stream in _streams(pd.Series([text])):
+                    yield pd.DataFrame({"row": row, "gram": _grams(stream, depth).view(f"V{depth + 1}").ravel().tolist()})
+
+    symbols = stored(texts.select("row", "text").mapInPandas(cut, "row long, gram binary"), "symbols")
+    grams = symbols.select("gram").distinct().withColumn("symbol", F.substring("gram", depth + 1, 1))
+    total = contexts.where(F.length("context") == 0).agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
+    grams = grams.withColumn("p", F.lit(1 / (total + BYTES)))
+    for length in range(depth + 1):
+        level = contexts.where(F.length("context") == length).select(
+            "context", "total", F.map_from_arrays("next.symbol", "next.p").alias("after"))
+        # A symbol that never followed the context has what smoothing leaves of its probability after the shorter one.
+        unseen = F.col("p") * (settings.smoothing / (F.col("total") + settings.smoothing) if length else 1.0)
+        grams = grams.join(F.broadcast(level) if length < 2 else level, F.substring("gram", depth - length + 1, length) == F.col("context"), "left")
+        grams = grams.select("gram", "symbol", F.coalesce(F.col("after")[F.col("symbol")], unseen, "p").alias("p"))
+    return symbols.join(grams, "gram").groupBy("row").agg(F.sum(F.log10("p")).alias("score"))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -213,7 +256,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None = None, common_words: int = 100_000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None = None, common_words: int = 100_000,
+                max_cells: int = MAX_CELLS) -> DataFrame:
     """Score all texts with a tree and a single-word baseline learned from those not held out.
 
     Returns one row per input row: doc_id, held_out, n_tokens (words and the
@@ -225,8 +269,13 @@ def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None
     fewer, it can predict unseen texts worse than the baseline does.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.monotonically_increasing_id().alias("row"))
+    settings = settings or TreeSettings()
     training = docs.where("NOT held_out")
-    tree = fit_tree(training, settings)
+    contexts = fit_tree(training, settings)
+    size, symbols = contexts.agg(F.count("*"), F.coalesce(F.max(F.size("next")), F.lit(0))).first()
+    small = size * symbols <= max_cells
+    tree = grow_tree(contexts.select("context", F.col("next.symbol").alias("symbols"), F.col("next.n").alias("counts")).collect(), settings) if small else None
+    docs = docs if small else stored(docs, "texts")
     counts = stored(word_counts(training), "words")
     ends = training.count()
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -247,11 +296,13 @@ def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None
                 sums.append(float(np.sum(values)) if values else 0.0)
                 rest.append([w for w in found if w not in logs] if len(values) < len(found) else [])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "row": batch["row"], "n_words": sizes,
-                                "common": sums, "rare": rest, "score": log_probabilities(grown, batch["text"])})
+                                "common": sums, "rare": rest, "score": log_probabilities(grown, batch["text"]) if grown else 0.0})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = stored(docs.mapInPandas(
         scored, f"doc_id {kind}, held_out boolean, row long, n_words long, common double, rare array<binary>, score double"), "scored")
+    if not small:
+        rows = rows.drop("score").join(joined_scores(docs, contexts, settings), "row")
     rare = rows.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row").agg(
         F.sum(F.log10(F.col("n") + 1)).alias("rare_sum"), F.count("*").alias("rare_known"))
     found = rows.withColumn("n_rare", F.size("rare")).drop("rare").join(rare, "row", "left")

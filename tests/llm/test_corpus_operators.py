@@ -234,6 +234,20 @@ def test_text_scores_count_tokens(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), sum(counts.values()))
 
 
+def test_contexts_are_kept_however_large_the_corpus_is(spark):
+    """Made-up texts: 'qzxwvkj' decides the next letter in 60 of 65 million places."""
+    filler = "the sun and the tree " * 12_000
+    made = [filler] * 260 + ["qzxwvkja"] * 60 + ["yzxwvkjb"] * 60
+    tree = suffix_tree.fit_tree(documents(spark, made), suffix_tree.TreeSettings())
+    assert b"qzxwvkj" in {bytes(r.context) for r in tree.collect()}
+
+
+def test_joined_scores_equal_those_of_the_automaton(spark, texts):
+    settings = suffix_tree.TreeSettings(depth=9, min_count=5)
+    score = lambda **more: {r.doc_id: r.score for r in suffix_tree.score_texts(documents(spark, texts), F.col("doc_id") % 4 == 0, settings, **more).collect()}
+    assert score(max_cells=-1) == pytest.approx(score(), rel=1e-5)
+
+
 def test_suffix_tree_beats_single_words_on_held_out_documents(spark, data_root):
     found = suffix_tree.document_scores(spark, str(data_root / "sf0.1")).where("held_out")
     score, base = found.agg(F.sum("score"), F.sum("base_score")).first()
