@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import decontaminate, exact_dedup, mixing, simhash, toxicity
-from paddock.llm.shared import broadcast_up_to, stored
+from paddock.llm.shared import broadcast_up_to, numbered, stored
 from paddock.sources.tables import read_table
 
 MAX_BROADCAST_IDS = 1_000_000
@@ -30,11 +30,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every near-duplicate group."""
-    found = simhash.near_duplicates(docs)
-    extra = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_extra"))
-    extra = broadcast_up_to(stored(extra, "near-copies"), MAX_BROADCAST_IDS)
-    return docs.join(extra, docs["doc_id"].eqNullSafe(extra["_extra"]), "left_anti")
+    """Keep the document with the smallest doc_id of every near-duplicate group, one without a doc_id only if all lack it."""
+    docs = numbered(docs, "numbered")
+    found = simhash.near_duplicates(docs.select(F.col("_number").alias("doc_id"), "text"))
+    found = found.select(F.col("doc_id").alias("_number"), F.col("component_id").alias("group"))
+    members = stored(found.join(docs.select("_number", "doc_id"), "_number"), "near-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_number"))["_number"]
+    groups = members.groupBy("group").agg(first.alias("kept"), F.count("*").alias("n")).where("n > 1").select("group", "kept")
+    groups = broadcast_up_to(stored(groups, "near-kept"), MAX_BROADCAST_IDS)
+    extra = stored(members.join(groups, "group").where("_number <> kept").select("_number"), "near-copies")
+    return docs.join(broadcast_up_to(extra, MAX_BROADCAST_IDS), "_number", "left_anti").drop("_number")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

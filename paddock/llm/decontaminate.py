@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.shared import broadcast_up_to, lower_ascii, stored
+from paddock.llm.shared import broadcast_up_to, lower_ascii, numbered, stored
 from paddock.sources.tables import read_table
 
 # What separates words once A-Z are lower-cased: ASCII other than digits and letters.
@@ -83,13 +83,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Dat
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
-    """The documents that hold no benchmark window, unchanged.
-
-    Rows that share a doc_id are one document here: a hit in one removes all.
-    """
-    found = benchmark_hits(docs, benchmark, size).where("n_hit > 0").select(F.col("doc_id").alias("_hit")).distinct()
-    found = broadcast_up_to(stored(found, "contaminated"), MAX_BROADCAST_WINDOWS)
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_hit"]), "left_anti")
+    """The documents that hold no benchmark window, unchanged. Each row counts by itself, whatever its doc_id."""
+    docs = numbered(docs, "numbered")
+    found = benchmark_hits(docs.select(F.col("_number").alias("doc_id"), "text"), benchmark, size)
+    found = stored(found.where("n_hit > 0").select(F.col("doc_id").alias("_number")), "contaminated")
+    return docs.join(broadcast_up_to(found, MAX_BROADCAST_WINDOWS), "_number", "left_anti").drop("_number")
 
 
 def document_benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df``, stored, with a number of its own for each row (_number) that stays the same however often it is read."""
+    return stored(df.withColumn("_number", F.monotonically_increasing_id()), name)
+
+
 def broadcast_up_to(df: DataFrame, max_rows: int) -> DataFrame:
     """Ask for a broadcast only if ``df`` is counted to be small; beyond that Spark shuffles both sides.
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paddock.llm import (
     chat, decontaminate, exact_dedup, mixing, personal_data, repeated_passages, simhash, suffix_tree, toxicity, url_filter,
 )
@@ -110,6 +111,19 @@ def test_benchmark_hits_match_a_scan(spark, texts):
     assert {r.doc_id for r in left.collect()} == {r.doc_id for r in rows if not r.n_hit}
 
 
+def test_rows_without_an_id_are_removed_one_by_one(spark):
+    rng = random.Random(11)
+    clean, other, item = (" ".join(rng.choices([f"w{i}" for i in range(900)], k=80)) for _ in range(3))
+    rows = [(1, other), (None, other), (None, clean), (2, clean + " x y"), (2, item), (None, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs.where("text NOT LIKE '% x y'"), "")
+    assert sorted(r.text for r in left.collect()) == sorted([other, clean, item])
+    assert {r.doc_id for r in left.collect()} == {1, None, 2}
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    left = decontaminate.without_benchmark(docs, benchmark)
+    assert left.columns == docs.columns and Counter(map(tuple, left.collect())) == Counter(rows[:4])
+
+
 def test_repeated_passages_match_all_windows(spark, texts):
     own = defaultdict(set)
     words = [(t or "").lower().split() for t in texts]
