@@ -90,14 +90,14 @@ def source_targets(sizes: DataFrame, weight: Column, share: float, max_repeats:
 def _placed(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     """Add source_no and start, the number of the document's first word within its source."""
     rows = sizes.join(sources.select("source_no", F.col("source").alias("_source")), F.col("source").eqNullSafe(F.col("_source")))
-    rows = rows.select("doc_id", "size", "source_no", F.pmod(F.xxhash64("doc_id"), F.lit(STRIPES)).alias("stripe"))
+    rows = rows.select("_number", "doc_id", "size", "source_no", F.pmod(F.xxhash64("doc_id"), F.lit(STRIPES)).alias("stripe"))
     before = Window.partitionBy("source_no").orderBy("stripe").rowsBetween(Window.unboundedPreceding, -1)
     stripes = rows.groupBy("source_no", "stripe").agg(F.sum("size").alias("words")).select(
         "source_no", "stripe", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("source_no", "stripe").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source_no", "stripe").orderBy("doc_id", "size", "_number").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0)))
     return rows.join(stripes, ["source_no", "stripe"]).select(
-        "doc_id", "source_no", "size", (F.col("start") + F.col("offset")).cast("long").alias("start"))
+        "_number", "doc_id", "source_no", "size", (F.col("start") + F.col("offset")).cast("long").alias("start"))
 
 
 def _permuted(number: Column, size: Column, *salt: Column) -> Column:
@@ -181,7 +181,7 @@ def _pieces(placed: DataFrame, block_words: int) -> DataFrame:
 
 @dataclass
 class Mix:
-    """A planned mix: sources (source_no, source, source_size, target), placed (doc_id, source_no, size, start) and slots."""
+    """A planned mix: sources (source_no, source, source_size, target), placed (_number, doc_id, source_no, size, start) and slots."""
 
     sources: DataFrame
     placed: DataFrame
@@ -195,10 +195,11 @@ def plan_mix(docs: DataFrame, weight: Column, share: float = 1.5, max_repeats: i
     A document's size is its number of words between white space; NULL and blank
     texts have none and are never taken. Documents without a source form a
     source of their own. See :func:`source_targets` for weight, share and
-    max_repeats.
+    max_repeats. For :func:`mixed_blocks`, ``docs`` must be :func:`~paddock.llm.shared.numbered`.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    sizes = stored(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    number = F.col("_number") if "_number" in docs.columns else F.monotonically_increasing_id()
+    sizes = stored(docs.select(number.alias("_number"), "doc_id", "source", size.alias("size")), "sizes")
     sources = stored(source_targets(sizes, weight, share, max_repeats), "sources")
     recipe = [Source(r["source_no"], r["source_size"], r["target"], block_words) for r in sources.orderBy("source_no").collect()]
     placed = stored(_placed(sizes, broadcast_up_to(sources, MAX_BROADCAST_SOURCES)), "placed")
@@ -222,17 +223,14 @@ def words_taken(mix: Mix) -> DataFrame:
 def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix itself: shard, slot, source, doc_ids (the documents in the block, in order) and text, one row per slot.
 
-    Words are joined by one space. ``docs`` must be the documents that were
-    planned.
+    Words are joined by one space. ``docs`` must be the :func:`~paddock.llm.shared.numbered`
+    documents that were planned: a text finds its place by its number.
     """
     # Blocks are packed first, so a text is shuffled once however often it is used.
-    text = docs.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), words(F.col("text")).alias("_words"))
-    sources = broadcast_up_to(mix.sources.select("source_no", "source"), MAX_BROADCAST_SOURCES)
-    text = text.join(sources, text["_source"].eqNullSafe(sources["source"])).withColumnRenamed("source_no", "_no")
+    text = docs.select("_number", "source", words(F.col("text")).alias("_words"))
     # Where places are few enough to send to every task, only the packed pieces are shuffled.
     places = broadcast_up_to(mix.placed, MAX_BROADCAST_PLACES)
-    rows = text.withColumn("_n", F.size("_words").cast("long")).join(
-        places, text["_id"].eqNullSafe(places["doc_id"]) & (F.col("_no") == places["source_no"]) & (F.col("_n") == places["size"]))
+    rows = text.join(places, "_number")
     cut = F.slice("_words", (F.col("block") * mix.block_words + F.col("from") - F.col("start") + 1).cast("int"), (F.col("to") - F.col("from")).cast("int"))
     pieces = _pieces(rows, mix.block_words).select("source_no", "source", "block", F.struct("from", "doc_id", F.array_join(cut, " ").alias("text")).alias("piece"))
     packed = pieces.groupBy("source_no", "source", "block").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))

@@ -13,6 +13,7 @@ from paddock.llm import (
     chat, decontaminate, exact_dedup, mixing, personal_data, repeated_passages, simhash, suffix_tree, toxicity, url_filter,
 )
 from paddock.llm.components import connected_components
+from paddock.llm.shared import numbered
 
 DOCS = "doc_id long, text string, source string, row string, _salt string"
 
@@ -171,8 +172,17 @@ def test_every_copy_inside_one_document_is_found(spark):
     assert found == {0: 20 * 50, 1: 50}
 
 
+def test_documents_alike_in_id_source_and_length_are_mixed_once(spark):
+    made = [" ".join(f"t{i}w{k}" for k in range(16)) for i in range(40)]
+    docs = spark.createDataFrame([(None, "a", t) for t in made], "doc_id long, source string, text string")
+    blocks = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert all(len(b.text.split()) <= 256 for b in blocks)
+    taken = Counter(w for b in blocks for w in b.text.split())
+    assert set(taken) == {w for t in made for w in t.split()} and set(taken.values()) <= {1, 2}
+
+
 def test_mix_meets_targets_and_repeats(spark, texts):
-    docs = documents(spark, texts)
+    docs = numbered(documents(spark, texts), "documents")
     mix = mixing.plan_mix(docs, mixing.repeating_weights(3, 1, 2), block_words=16)
     rows = mixing.words_taken(mix).collect()
     sizes = {i: len((t or "").split()) for i, t in enumerate(texts)}
