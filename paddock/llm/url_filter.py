@@ -3,7 +3,8 @@
 Rules name a host (with its subdomains) and the start of a path; the longest
 fitting rule decides. A page without a rule of its own may be another name for
 one that has: redirects and canonical links connect such pages, and every
-connected group shares its decisions. An explicit allow anywhere in the group
+connected group shares its decisions, as do addresses that differ only in form
+(see :func:`plain_form`). An explicit allow anywhere in the group
 outweighs blocks; a group without any decision is allowed.
 """
 
@@ -89,10 +90,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     known = places.select("node", "host", "path").unionByName(links.select(F.col("b").alias("node"), "host", "path")).distinct()
     ruled = stored(_with_rule(known.select("host", "path").distinct(), rules), "ruled")
     groups = stored(connected_components(links.select("a", "b")), "aliases")
-    decided = known.join(ruled, ["host", "path"]).join(groups, "node").groupBy("component").agg(
+    # A node without links to others is a group of its own.
+    group = F.coalesce("component", "node")
+    decided = known.join(ruled, ["host", "path"]).join(groups, "node", "left").groupBy(group.alias("group")).agg(
         F.max(F.col("verdict") == "allow").alias("allowed"))
-    alias = groups.join(decided, "component").select("node", "allowed")
-    rows = places.join(ruled, ["host", "path"], "left").join(alias, "node", "left")
+    rows = places.join(ruled, ["host", "path"], "left").join(groups, "node", "left").withColumn("group", group).join(decided, "group", "left")
     inherited = F.when(~F.col("allowed"), "block").otherwise("allow")
     return rows.select("page_id", "host", "path", "rule", F.coalesce("verdict", inherited).alias("verdict"))
 

@@ -224,6 +224,15 @@ def test_url_decisions_reach_aliases(spark):
     assert found == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "allow", 7: "allow", 8: "allow"}
 
 
+def test_url_decisions_are_shared_by_forms_of_one_address(spark):
+    pages = spark.createDataFrame([
+        (1, "https://x.com/de", '<link rel="canonical" href="https://x.com/de/">'), (2, "https://y.com/de", None), (3, "http://www.y.com/de/", None),
+        (4, "https://z.com/de", None)], "page_id long, url string, html string")
+    rules = spark.createDataFrame([("com", "/de/", "block")], "host string, path string, verdict string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules).collect()}
+    assert found == {1: "block", 2: "block", 3: "block", 4: "allow"}
+
+
 def test_personal_data_spans(spark):
     # Made-up addresses and numbers.
     text = "é mail a.b@c.example.org_x@y.example 10.0.0.256 1.2.3.4 card 4111 1111 1111 1111 +1 (743) 555-3824 GB82 WEST 1234 5698 7654 32 call 555-123-4567"
