@@ -163,6 +163,18 @@ def test_a_passage_around_a_very_common_one_is_found(spark):
         assert found == {50: [(0, 50)], 250: [(0, 50)]}
 
 
+def test_shared_rows_of_a_list_are_found_at_any_offset(spark):
+    """Made-up price lists: the same 10 words in every row, with another word between; two lists share 5 rows in different places."""
+    texts = []
+    for k in range(300):
+        row = lambda name, k=k: " ".join(f"p{k}x{i}" for i in range(10)) + f" {name}{k}"
+        shared = [row(f"s{i}x") for i in range(5)]
+        for own, before, after in (("a", 6, 7), ("b", 7, 6)):
+            texts.append(" ".join([*(row(f"{own}{i}x") for i in range(before)), *shared, *(row(f"{own}{i}y") for i in range(after))]))
+    found = {r.doc_id: r.n_words for r in repeated_passages.repeated_passages(documents(spark, texts)).collect()}
+    assert found == dict.fromkeys(range(600), 65)
+
+
 def test_every_copy_inside_one_document_is_found(spark):
     rng = random.Random(9)
     passage = " ".join(f"p{i}" for i in range(50))
