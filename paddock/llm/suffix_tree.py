@@ -4,24 +4,31 @@ The model predicts a text symbol by symbol (UTF-8 bytes of its lower-cased words
 with one space between them, then an end mark) from contexts of varying length.
 A longer context is kept only if it is frequent enough and if what follows it
 differs clearly from what follows its shorter form. Each kept context's
-distribution is smoothed towards that of the shorter one, and every symbol is
-scored by the longest kept context that precedes it.
+distribution is smoothed towards that of the shorter one, the more so the more
+different symbols follow it, and every symbol is scored by the longest kept
+context that precedes it.
 
 Counts come from all training texts, and a context needs ``min_count``
-occurrences however large the corpus is, so the tree grows with the corpus. It is
-grown in Spark, one context length after the other. A tree that is small enough
-goes to every task as an automaton; a larger one stays a table with which the
-texts' symbols are joined.
+occurrences however large the corpus is, so the tree grows with the corpus.
+
+A gram is a symbol with the symbols before it, the nearest first: ``depth`` bytes
+of context, then the symbol. Tasks count the grams of their texts and exchange
+them as sorted, packed tables. Grams whose context ends in the same three symbols
+meet in one task, which grows that branch of the tree on its own. To score texts,
+the tree is cut into parts of bounded size; each part goes to all tasks and scores
+the symbols that belong to its branches, so no symbol ever becomes a row.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,30 +38,25 @@ from paddock.sources.tables import read_table
 END = 10  # the end mark: a line feed, which no word contains
 BYTES = 256
 CHUNK = 1 << 22
-LANES = 1 << 13
-# Contexts times different symbols up to which the tree is sent to every task.
-MAX_CELLS = 1 << 24
+# Symbols at the end of a context that decide where its branch grows.
+TRUNK = 3
+# Different grams that a task counts before it passes them on.
+MAX_GRAMS = 1 << 23
+# Text bytes for which one more branch is worth a task.
+BYTES_PER_BRANCH = 1 << 25
+# Most context-symbol pairs of a part of the tree, 12 bytes each.
+PART_CELLS = 1 << 24
 
 
 @dataclass(frozen=True)
 class TreeSettings:
+    #: Contexts of up to 7 symbols are compared as numbers, longer ones as strings, which takes longer.
     depth: int = 7
-    min_count: int = 50
+    min_count: int = 4
     #: Evidence, in nats, that a context's next symbols differ from those of its shorter form.
-    min_divergence: float = 6.0
-    #: Weight of the shorter context's distribution, in observations.
-    smoothing: float = 2.0
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """An automaton over bytes: the next state and the log10 probability for each state and symbol class."""
-
-    classes: np.ndarray
-    following: np.ndarray
-    scores: np.ndarray
-    contexts: int
-    depth: int
+    min_divergence: float = 3.0
+    #: Weight of the shorter context's distribution, in observations for each different symbol that follows.
+    smoothing: float = 8.0
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -62,7 +64,7 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def _streams(texts: pd.Series) -> Iterator[tuple[int, np.ndarray]]:
+def _streams(texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray]]:
     """Texts joined to arrays of bytes, each text followed by the end mark, with the number of texts in each."""
     parts: list[bytes] = []
     size = 0
@@ -76,171 +78,317 @@ def _streams(texts: pd.Series) -> Iterator[tuple[int, np.ndarray]]:
         yield len(parts), np.frombuffer(b"\n".join(parts) + b"\n", dtype=np.uint8)
 
 
+def _sortable(rows: np.ndarray) -> np.ndarray:
+    """Rows of bytes as one array that sorts and compares like them."""
+    width = rows.shape[1]
+    rows = np.ascontiguousarray(rows)
+    return rows.view(">u8").ravel().astype(np.uint64) if width == 8 else rows.view(f"S{width}").ravel()
+
+
+def _as_bytes(grams: np.ndarray, width: int) -> np.ndarray:
+    """The opposite of :func:`_sortable`."""
+    return (grams.astype(">u8") if width == 8 else np.ascontiguousarray(grams)).view(np.uint8).reshape(-1, width)
+
+
+def _cut(grams: np.ndarray, width: int, length: int, symbol: bool = True) -> np.ndarray:
+    """Shorten the contexts of grams to ``length`` symbols; without ``symbol``, leave only the context."""
+    if width == 8:
+        kept = ((1 << 8 * length) - 1) << 8 * (8 - length) | (255 if symbol else 0)
+        return grams & np.uint64(kept)
+    rows = _as_bytes(grams, width).copy()
+    rows[:, length:width - 1] = 0
+    if not symbol:
+        rows[:, -1] = 0
+    return _sortable(rows)
+
+
 def _grams(stream: np.ndarray, depth: int) -> np.ndarray:
-    """A row of bytes for each symbol: up to ``depth`` symbols before it, back to the previous end mark, and itself; zeros first."""
+    """The gram of each symbol. Contexts reach back to the previous end mark at most; zeros follow."""
     padded = np.concatenate([np.full(depth, END, np.uint8), np.maximum(stream, 1)])
     found = np.zeros((len(stream), depth + 1), dtype=np.uint8)
+    found[:, depth] = padded[depth:]
     known = np.ones(len(stream), dtype=bool)
-    for back in range(depth + 1):
+    for back in range(1, depth + 1):
         symbols = padded[depth - back:depth - back + len(stream)]
-        found[:, depth - back] = np.where(known, symbols, 0)
-        if back:
-            known &= symbols != END
-    return found
+        found[:, back - 1] = np.where(known, symbols, 0)
+        known &= symbols != END
+    return _sortable(found)
 
 
-def gram_counts(texts: DataFrame, depth: int) -> DataFrame:
-    """How often each symbol follows each context of ``depth`` symbols: gram (the context and the symbol), n."""
-    width = depth + 1
-    # Eight bytes sort faster as a number.
-    kind = "u8" if width == 8 else f"S{width}"
+def _stream_grams(stream: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+    for start in range(0, len(stream), CHUNK):
+        lead = stream[max(0, start - depth):start]
+        yield _grams(np.concatenate([lead, stream[start:start + CHUNK]]), depth)[len(lead):]
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up counts of equal grams; the grams come back sorted."""
+    grams, n = (np.concatenate(values) for values in zip(*parts, strict=True))
+    order = np.argsort(grams, kind="stable")
+    grams, n = grams[order], n[order]
+    starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.zeros(0, np.int64)
+    return grams[starts], np.add.reduceat(n, starts) if len(starts) else n
+
+
+def _mixed(rows: np.ndarray, many: int) -> np.ndarray:
+    """Deal rows of bytes to ``many`` numbers evenly."""
+    found = np.zeros(len(rows), dtype=np.uint64)
+    for column in rows.T:
+        found = (found ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        found ^= found >> np.uint64(29)
+    return (found % np.uint64(many)).astype(np.int64)
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, stream in _streams(batch["text"]):
-                for start in range(0, len(stream), CHUNK):
-                    lead = stream[max(0, start - depth):start]
-                    part = _grams(np.concatenate([lead, stream[start:start + CHUNK]]), depth)[len(lead):]
-                    grams, n = np.unique(part.view(kind).ravel(), return_counts=True)
-                    yield pd.DataFrame({"gram": grams.view(f"V{width}").tolist(), "n": n})
 
-    return texts.select("text").mapInPandas(counted, "gram binary, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+PACKED = pa.schema([("branch", pa.int64()), ("size", pa.int64()), ("grams", pa.binary())])
+PACKED_COLUMNS = "branch long, size long, grams binary"
 
 
-def _contexts(grams: DataFrame, length: int, min_count: int) -> DataFrame:
-    """Contexts of one length with at least ``min_count`` occurrences: context, total and next (symbol and n)."""
-    # Texts that start less than ``length`` symbols before have a zero in front.
-    pair = F.struct(F.substring("gram", length + 1, 1).alias("symbol"), "n")
-    found = grams.where("gram >= X'01'").groupBy(F.substring("gram", 1, length).alias("context"))
-    return found.agg(F.sum("n").alias("total"), F.collect_list(pair).alias("next")).where(F.col("total") >= min_count)
+def _packed(grams: np.ndarray, n: np.ndarray, width: int, columns: int, many: int) -> Iterator[pa.RecordBatch]:
+    """Sorted grams and counts, dealt by their first ``columns`` bytes and packed column by column."""
+    if not len(grams):
+        return
+    rows = _as_bytes(grams, width)
+    branch = _mixed(rows[:, :columns], many)
+    order = np.argsort(branch, kind="stable")
+    found = []
+    for part in np.split(order, np.flatnonzero(np.diff(branch[order])) + 1):
+        planes = [rows[part].T.tobytes(), n[part].astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()]
+        found.append({"branch": int(branch[part[0]]), "size": len(part), "grams": pa.compress(b"".join(planes), "zstd", asbytes=True)})
+    yield pa.RecordBatch.from_pylist(found, schema=PACKED)
+
+
+def _unpacked(size: int, packed: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(packed, size * (width + 8), "zstd", asbytes=True), dtype=np.uint8).reshape(width + 8, size)
+    return _sortable(planes[:width].T), np.ascontiguousarray(planes[width:].T).view("<i8").ravel()
+
+
+def _branches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The merged counts of each branch. Rows come sorted by branch."""
+    now, parts, waiting = None, [], 0
+    for batch in batches:
+        for branch, size, packed in zip(*(batch.column(c).to_pylist() for c in ("branch", "size", "grams")), strict=True):
+            if parts and branch != now:
+                yield now, *_merged(parts)
+                parts, waiting = [], 0
+            now = branch
+            parts.append(_unpacked(size, packed, width))
+            waiting += size
+            if waiting > MAX_GRAMS:
+                parts, waiting = [_merged(parts)], 0
+    if parts:
+        yield now, *_merged(parts)
 
 
-def tree_contexts(grams: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The contexts of the tree: context, total, next (symbol, n and p, its probability). ``grams`` is a stored table.
+def gram_counts(texts: DataFrame, depth: int, branches: int) -> DataFrame:
+    """How often each gram occurs, packed by branch: a table that :func:`_branches` reads."""
+    width = depth + 1
 
-    A context is kept if what follows it differs from what its longest kept shorter form predicts.
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, waiting = [], 0
+        for batch in batches:
+            for _, stream in _streams(batch.column("text").to_pylist()):
+                for grams in _stream_grams(stream, depth):
+                    parts.append(np.unique(grams, return_counts=True))
+                    waiting += len(parts[-1][0])
+                    if waiting > MAX_GRAMS:
+                        parts = [_merged(parts)]
+                        waiting = len(parts[0][0])
+                    if waiting > MAX_GRAMS // 2 and len(parts) == 1:
+                        yield from _packed(*parts[0], width, width, branches)
+                        parts, waiting = [], 0
+        if parts:
+            yield from _packed(*_merged(parts), width, width, branches)
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, grams, n in _branches(batches, width):
+            yield from _packed(grams, n, width, TRUNK, branches)
+
+    # Equal grams meet first, dealt evenly; only then do branches gather, which differ in size.
+    found = texts.select("text").mapInArrow(counted, PACKED_COLUMNS)
+    found = found.repartition(branches, "branch").sortWithinPartitions("branch").mapInArrow(merged, PACKED_COLUMNS)
+    return stored(found, "grams")
+
+
+@dataclass
+class Level:
+    """Contexts of one length with what follows them; a context's grams lie together."""
+
+    length: int
+    contexts: np.ndarray
+    rest: np.ndarray  # log10 of what is left for symbols that never followed, as a factor on the shorter context's probability
+    grams: np.ndarray
+    p: np.ndarray
+
+
+def _looked_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``wanted`` are among sorted ``keys``, and which of them are there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), dtype=bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def grow(grams: np.ndarray, n: np.ndarray, lengths: range, before: Level | None, settings: TreeSettings) -> tuple[list[Level], Level | None]:
+    """Grow the tree from ``before``, the level above the first of ``lengths``.
+
+    Returns the kept contexts of each length and the last level with all frequent contexts, kept or not.
     """
-    levels = [grams]
-    for length in range(settings.depth - 1, -1, -1):
-        shorter = levels[0].groupBy(F.substring("gram", 2, length + 1).alias("gram")).agg(F.sum("n").alias("n"))
-        levels.insert(0, stored(shorter, "grams"))
-    first = F.transform("next", lambda x: F.struct(x["symbol"], x["n"], ((x["n"] + 1) / (F.col("total") + BYTES)).alias("p")))
-    level = stored(_contexts(levels[0], 0, 1).select("context", "total", first.alias("next"), F.lit(True).alias("kept")), "contexts")
-    found = level
-    for length in range(1, settings.depth + 1):
-        before = level.select(F.col("context").alias("_shorter"), F.map_from_arrays("next.symbol", "next.p").alias("_before"))
-        rows = _contexts(levels[length], length, settings.min_count).join(before, F.substring("context", 2, length) == F.col("_shorter"))
-        rows = rows.withColumn("next", F.transform("next", lambda x: F.struct(x["symbol"], x["n"], F.col("_before")[x["symbol"]].alias("p"))))
-        evidence = F.aggregate("next", F.lit(0.0), lambda sum_, x: sum_ + x["n"] * F.log(x["n"] / F.col("total") / x["p"]))
-        rows = rows.withColumn("kept", evidence >= settings.min_divergence)
-        mixed = F.transform("next", lambda x: F.struct(x["symbol"], x["n"], F.when(
-            F.col("kept"), (x["n"] + settings.smoothing * x["p"]) / (F.col("total") + settings.smoothing)).otherwise(x["p"]).alias("p")))
-        level = stored(rows.select("context", "total", mixed.alias("next"), "kept"), "contexts")
-        found = found.unionByName(level)
-    return found.where("kept").drop("kept")
-
-
-def grow_tree(contexts: list, settings: TreeSettings) -> SuffixTree:
-    """Build the automaton over the tree's contexts."""
-    rows = sorted(((bytes(r["context"]), [s[0] for s in r["symbols"]], r["counts"]) for r in contexts), key=lambda r: (len(r[0]), r[0]))
-    occurring, n = (np.array(rows[0][1]), np.array(rows[0][2], dtype=float)) if rows else (np.zeros(0, int), np.zeros(0))
-    # Bytes that never occurred behave alike and share the last class.
-    used = np.sort(occurring)
-    classes = np.full(BYTES, len(used), dtype=np.int64)
-    classes[used] = np.arange(len(used))
-    first = np.ones(len(used) + 1)
-    first[classes[occurring]] += n
-    kept = {b"": first / (n.sum() + BYTES)}
-    for context, symbols, seen in rows[1:]:
-        shorter = context[1:]
-        while shorter not in kept:
-            shorter = shorter[1:]
-        mixed = settings.smoothing * kept[shorter]
-        mixed[classes[symbols]] += seen
-        kept[context] = mixed / (sum(seen) + settings.smoothing)
-    states = sorted({c[:i] for c in kept for i in range(len(c) + 1)}, key=lambda c: (len(c), c))
-    number = {c: i for i, c in enumerate(states)}
-    following = np.zeros((len(states), len(used) + 1), dtype=np.int32)
-    scores = np.zeros((len(states), len(used) + 1), dtype=np.float32)
-    fallback = np.zeros(len(states), dtype=np.int64)
-    for i, state in enumerate(states):
-        if state:
-            # The longest shorter state that ends the same way.
-            parent, last = number[state[:-1]], classes[state[-1]]
-            fallback[i] = following[fallback[parent], last] if parent else 0
-            following[i] = following[fallback[i]]
-        scores[i] = np.log10(kept[state]) if state in kept else scores[fallback[i]]
-        if i == 0:
-            for child in states:
-                if len(child) == 1:
-                    following[0, classes[child[0]]] = number[child]
+    width = settings.depth + 1
+    cells = {}
+    for length in reversed(lengths):
+        grams, n = _merged([(_cut(grams, width, length), n)])
+        cells[length] = grams, n
+    kept_levels = []
+    for length in lengths:
+        grams, n = cells[length]
+        if length:
+            full = _as_bytes(grams, width)[:, length - 1] > 0
+            grams, n = grams[full], n[full]
+        if not len(grams):
+            break
+        contexts = _cut(grams, width, length, symbol=False)
+        starts = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]]))
+        sizes = np.diff(np.concatenate([starts, [len(grams)]]))
+        total = np.add.reduceat(n, starts)
+        if length:
+            frequent = total >= settings.min_count
+            keep = np.repeat(frequent, sizes)
+            grams, n, contexts, sizes, total = grams[keep], n[keep], contexts[starts][frequent], sizes[frequent], total[frequent]
+            if not len(grams):
+                break
+            starts = np.cumsum(sizes) - sizes
+            shorter = before.p[_looked_up(before.grams, _cut(grams, width, length - 1))[0]]
+            each = np.repeat(total, sizes)
+            kept = np.add.reduceat(n * np.log(n / each / shorter), starts) >= settings.min_divergence
+            lent = settings.smoothing * sizes
+            mixed = (n + np.repeat(lent, sizes) * shorter) / np.repeat(total + lent, sizes)
+            p, rest = np.where(np.repeat(kept, sizes), mixed, shorter), lent / (total + lent)
         else:
-            for symbol, c in zip(used, range(len(used)), strict=True):
-                child = number.get(state + bytes([symbol]))
-                if child is not None:
-                    following[i, c] = child
-    return SuffixTree(classes, following, scores, len(kept), settings.depth)
+            contexts, kept = contexts[starts], np.ones(1, dtype=bool)
+            p, rest = (n + 1) / (total[0] + BYTES), 1 / (total + BYTES)
+        before = Level(length, contexts, rest, grams, p)
+        cell = np.repeat(kept, sizes)
+        kept_levels.append(Level(length, contexts[kept], rest[kept], grams[cell], p[cell]))
+    return kept_levels, before if before and before.length == lengths[-1] else None
 
 
-def score_stream(tree: SuffixTree, stream: np.ndarray) -> np.ndarray:
-    """log10 probability of each symbol.
+TREE = "branch long, length int, n_contexts long, n_cells long, contexts binary, rest binary, grams binary, p binary"
+ARROW_TREE = pa.schema([(c.split()[0], {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[c.split()[1]]) for c in TREE.split(", ")])
 
-    A state depends on the last ``depth`` symbols only, so the stream is cut into
-    lanes that advance together, each starting that many symbols early.
-    """
-    width = tree.following.shape[1]
-    following, scores = tree.following.ravel(), tree.scores.ravel()
-    steps = -(-len(stream) // LANES)
-    lead = tree.depth + 1
-    padded = np.concatenate([np.full(lead, END, np.uint8), np.maximum(stream, 1), np.full(steps * LANES - len(stream), END, np.uint8)])
-    symbols = tree.classes[padded]
-    starts = np.arange(LANES) * steps
-    state = np.zeros(LANES, dtype=np.int64)
-    found = np.empty((steps, LANES), dtype=np.float32)
-    for step in range(-lead, steps):
-        at = state * width + symbols[starts + step + lead]
-        if step >= 0:
-            found[step] = scores[at]
-        state = following[at].astype(np.int64)
-    return found.T.ravel()[:len(stream)]
-
-
-def log_probabilities(tree: SuffixTree, texts: pd.Series) -> np.ndarray:
-    """log10 probability of each text, its end included."""
-    found = []
-    for _, stream in _streams(texts):
-        ends = np.flatnonzero(stream == END)
-        found.append(np.add.reduceat(score_stream(tree, stream).astype(np.float64), np.concatenate([[0], ends[:-1] + 1])))
-    return np.concatenate(found) if found else np.zeros(0)
 
+def _tree_rows(branch: int, levels: list[Level], width: int) -> list[dict]:
+    """Levels as rows of a table, with log10 probabilities as floats."""
+    logs = lambda values: np.log10(values).astype("<f4").tobytes()
+    return [{"branch": branch, "length": x.length, "n_contexts": len(x.contexts), "n_cells": len(x.grams), "rest": logs(x.rest), "p": logs(x.p),
+             "contexts": _as_bytes(x.contexts, width).tobytes(), "grams": _as_bytes(x.grams, width).tobytes()} for x in levels if len(x.contexts)]
 
-def fit_tree(texts: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Learn the tree's contexts from every row of ``texts`` (column text); see :func:`tree_contexts`."""
-    return stored(tree_contexts(stored(gram_counts(texts, settings.depth), "grams"), settings), "tree")
 
+def branch_count(texts: DataFrame) -> int:
+    """How many branches to grow, in tasks of their own, from ``texts``."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(texts.sparkSession.sparkContext.defaultParallelism, size // BYTES_PER_BRANCH)
 
-def joined_scores(texts: DataFrame, contexts: DataFrame, settings: TreeSettings) -> DataFrame:
-    """log10 probability of each text by joins with the table of contexts: row, score. ``texts`` is a stored table."""
-    depth = settings.depth
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row, text in zip(batch["row"], batch["text"], strict=True):
-                for _, stream in _streams(pd.Series([text])):
-                    yield pd.DataFrame({"row": row, "gram": _grams(stream, depth).view(f"V{depth + 1}").ravel().tolist()})
-
-    symbols = stored(texts.select("row", "text").mapInPandas(cut, "row long, gram binary"), "symbols")
-    grams = symbols.select("gram").distinct().withColumn("symbol", F.substring("gram", depth + 1, 1))
-    total = contexts.where(F.length("context") == 0).agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
-    grams = grams.withColumn("p", F.lit(1 / (total + BYTES)))
+def fit_tree(texts: DataFrame, branches: int, settings: TreeSettings) -> DataFrame:
+    """Learn the tree from every row of ``texts`` (column text).
+
+    Returns the kept contexts by branch and length, packed as arrays; the top of the tree, with contexts shorter than
+    three symbols, is branch -1. No texts give no rows.
+    """
+    width, top_lengths = settings.depth + 1, range(min(TRUNK, settings.depth + 1))
+    grams = gram_counts(texts, settings.depth, branches)
+
+    def shortest(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+        for _, found, n in _branches(batches, width):
+            found, n = _merged([(_cut(found, width, top_lengths[-1]), n)])
+            yield pa.RecordBatch.from_pydict({"gram": [r.tobytes() for r in _as_bytes(found, width)], "n": n})
+
+    # Two symbols and the next: at most 2^24 rows, a few thousand in practice.
+    rows = grams.mapInArrow(shortest, "gram binary, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+    if rows.empty:
+        return texts.sparkSession.createDataFrame([], TREE)
+    found = _sortable(np.frombuffer(b"".join(map(bytes, rows["gram"])), dtype=np.uint8).reshape(-1, width))
+    top, last = grow(*_merged([(found, rows["n"].to_numpy())]), top_lengths, None, settings)
+    tree = texts.sparkSession.createDataFrame(pa.Table.from_pylist(_tree_rows(-1, top, width), schema=ARROW_TREE))
+    if last is None or settings.depth < TRUNK:
+        return stored(tree, "tree")
+    given = texts.sparkSession.sparkContext.broadcast(last)
+
+    def grown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for branch, found, n in _branches(batches, width):
+            levels, _ = grow(found, n, range(TRUNK, width), given.value, settings)
+            yield pa.RecordBatch.from_pylist(_tree_rows(branch, levels, width), schema=ARROW_TREE)
+
+    rows = grams.repartition(branches, "branch").sortWithinPartitions("branch").mapInArrow(grown, TREE)
+    return stored(tree.unionByName(rows), "tree")
+
+
+def read_levels(rows: list, depth: int) -> list[Level]:
+    """Rows of a tree as one level for each length; p and rest are log10 values."""
+    levels = []
     for length in range(depth + 1):
-        level = contexts.where(F.length("context") == length).select(
-            "context", "total", F.map_from_arrays("next.symbol", "next.p").alias("after"))
-        # A symbol that never followed the context has what smoothing leaves of its probability after the shorter one.
-        unseen = F.col("p") * (settings.smoothing / (F.col("total") + settings.smoothing) if length else 1.0)
-        grams = grams.join(F.broadcast(level) if length < 2 else level, F.substring("gram", depth - length + 1, length) == F.col("context"), "left")
-        grams = grams.select("gram", "symbol", F.coalesce(F.col("after")[F.col("symbol")], unseen, "p").alias("p"))
-    return symbols.join(grams, "gram").groupBy("row").agg(F.sum(F.log10("p")).alias("score"))
+        own = [r for r in rows if r["length"] == length]
+        keys = [_sortable(np.frombuffer(b"".join(r[c] for r in own), np.uint8).reshape(-1, depth + 1)) for c in ("contexts", "grams")]
+        values = [np.frombuffer(b"".join(r[c] for r in own), "<f4") for c in ("rest", "p")]
+        orders = [np.argsort(k, kind="stable") for k in keys]
+        levels.append(Level(length, keys[0][orders[0]], values[0][orders[0]], keys[1][orders[1]], values[1][orders[1]]))
+    return levels
+
+
+def score_grams(levels: list[Level], grams: np.ndarray) -> np.ndarray:
+    """log10 probability of each gram's symbol after its context. ``grams`` should be sorted, which makes this fast."""
+    width = len(levels)
+    found, left = np.zeros(len(grams)), np.arange(len(grams))
+    for level in reversed(levels):
+        if not len(left) or not len(level.contexts):
+            continue
+        at, known = _looked_up(level.contexts, _cut(grams[left], width, level.length, symbol=False))
+        cell, seen = _looked_up(level.grams, _cut(grams[left], width, level.length))
+        seen &= known
+        found[left] += np.where(seen, level.p[cell], np.where(known, level.rest[at], 0))
+        left = left[~seen]
+    return found
+
+
+@dataclass
+class Part:
+    """A part of the tree: its levels, and which branches it scores (None: all)."""
+
+    levels: list[Level]
+    own: np.ndarray | None
+
+
+def tree_parts(tree: DataFrame, branches: int, settings: TreeSettings) -> Iterator[Part]:
+    """Cut the tree into parts of at most PART_CELLS cells (or one branch), each with the top of the tree."""
+    groups, room = [[]], PART_CELLS
+    for branch, cells in sorted(tree.where("branch >= 0").groupBy("branch").agg(F.sum("n_cells")).collect()):
+        if cells > room and groups[-1]:
+            groups.append([])
+            room = PART_CELLS
+        groups[-1].append(branch)
+        room -= cells
+    # The first part also scores branches without contexts of their own.
+    owner = np.zeros(branches, dtype=np.int64)
+    for number, group in enumerate(groups):
+        owner[group] = number
+    for number, group in enumerate(groups):
+        yield Part(read_levels(tree.where(F.col("branch").isin([-1, *group])).collect(), settings.depth), owner == number if len(groups) > 1 else None)
+
+
+def part_scores(part: Part, texts: Iterable[str | None]) -> np.ndarray:
+    """log10 probability of each text, its end included, as far as the part scores it."""
+    width, found = len(part.levels), []
+    for _, stream in _streams(texts):
+        scores = np.zeros(len(stream))
+        start = 0
+        for grams in _stream_grams(stream, width - 1):
+            own = slice(None) if part.own is None else part.own[_mixed(_as_bytes(grams, width)[:, :TRUNK], len(part.own))]
+            distinct, at = np.unique(grams[own], return_inverse=True)
+            scores[start:start + len(grams)][own] = score_grams(part.levels, distinct)[at]
+            start += len(grams)
+        ends = np.flatnonzero(stream == END)
+        found.append(np.add.reduceat(scores, np.concatenate([[0], ends[:-1] + 1])))
+    return np.concatenate(found) if found else np.zeros(0)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -256,8 +404,19 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None = None, common_words: int = 100_000,
-                max_cells: int = MAX_CELLS) -> DataFrame:
+def more_scores(texts: DataFrame, part: Broadcast) -> DataFrame:
+    """What one more part of the tree adds to the score of each text: row, score."""
+
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"row": batch["row"], "score": part_scores(part.value, batch["text"])})
+
+    found = stored(texts.select("row", "text").mapInPandas(scored, "row long, score double"), "scores")
+    part.destroy()
+    return found
+
+
+def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None = None, common_words: int = 100_000) -> DataFrame:
     """Score all texts with a tree and a single-word baseline learned from those not held out.
 
     Returns one row per input row: doc_id, held_out, n_tokens (words and the
@@ -265,17 +424,15 @@ def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None
     of log10((c + 1) / (N + V + 1)) over tokens) and score (the tree's log10
     probability of the text). NULL is an empty text: just an end.
 
-    The tree needs a large corpus: learned from about a thousand documents or
-    fewer, it can predict unseen texts worse than the baseline does.
+    The texts are read once more for each further part of a tree that is too large to be sent whole.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.monotonically_increasing_id().alias("row"))
     settings = settings or TreeSettings()
     training = docs.where("NOT held_out")
-    contexts = fit_tree(training, settings)
-    size, symbols = contexts.agg(F.count("*"), F.coalesce(F.max(F.size("next")), F.lit(0))).first()
-    small = size * symbols <= max_cells
-    tree = grow_tree(contexts.select("context", F.col("next.symbol").alias("symbols"), F.col("next.n").alias("counts")).collect(), settings) if small else None
-    docs = docs if small else stored(docs, "texts")
+    branches = branch_count(training)
+    parts = tree_parts(fit_tree(training, branches, settings), branches, settings)
+    first = next(parts)
+    docs = docs if first.own is None else stored(docs, "texts")
     counts = stored(word_counts(training), "words")
     ends = training.count()
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -283,10 +440,10 @@ def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None
     # At most ``common_words`` words can reach this count. They are looked up while scoring; the others are joined.
     common = counts.where(F.col("n") >= max(1.0, total / common_words)).collect()
     sc = docs.sparkSession.sparkContext
-    model = sc.broadcast((tree, {bytes(r["word"]): float(np.log10(r["n"] + 1)) for r in common}))
+    model = sc.broadcast((first, {bytes(r["word"]): float(np.log10(r["n"] + 1)) for r in common}))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        grown, logs = model.value
+        part, logs = model.value
         for batch in batches:
             sizes, sums, rest = [], [], []
             for text in batch["text"]:
@@ -296,13 +453,16 @@ def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None
                 sums.append(float(np.sum(values)) if values else 0.0)
                 rest.append([w for w in found if w not in logs] if len(values) < len(found) else [])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "row": batch["row"], "n_words": sizes,
-                                "common": sums, "rare": rest, "score": log_probabilities(grown, batch["text"]) if grown else 0.0})
+                                "common": sums, "rare": rest, "score": part_scores(part, batch["text"])})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = stored(docs.mapInPandas(
         scored, f"doc_id {kind}, held_out boolean, row long, n_words long, common double, rare array<binary>, score double"), "scored")
-    if not small:
-        rows = rows.drop("score").join(joined_scores(docs, contexts, settings), "row")
+    if first.own is not None:
+        scores = rows.select("row", "score")
+        for part in parts:
+            scores = scores.unionByName(more_scores(docs, sc.broadcast(part)))
+        rows = rows.drop("score").join(scores.groupBy("row").agg(F.sum("score").alias("score")), "row")
     rare = rows.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row").agg(
         F.sum(F.log10(F.col("n") + 1)).alias("rare_sum"), F.count("*").alias("rare_known"))
     found = rows.withColumn("n_rare", F.size("rare")).drop("rare").join(rare, "row", "left")

@@ -1,6 +1,7 @@
 """The corpus operators on small made-up texts, against plain Python versions and with odd rows."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -283,14 +284,46 @@ def test_contexts_are_kept_however_large_the_corpus_is(spark):
     """Made-up texts: 'qzxwvkj' decides the next letter in 60 of 65 million places."""
     filler = "the sun and the tree " * 12_000
     made = [filler] * 260 + ["qzxwvkja"] * 60 + ["yzxwvkjb"] * 60
-    tree = suffix_tree.fit_tree(documents(spark, made), suffix_tree.TreeSettings())
-    assert b"qzxwvkj" in {bytes(r.context) for r in tree.collect()}
-
-
-def test_joined_scores_equal_those_of_the_automaton(spark, texts):
-    settings = suffix_tree.TreeSettings(depth=9, min_count=5)
-    score = lambda **more: {r.doc_id: r.score for r in suffix_tree.score_texts(documents(spark, texts), F.col("doc_id") % 4 == 0, settings, **more).collect()}
-    assert score(max_cells=-1) == pytest.approx(score(), rel=1e-5)
+    settings = suffix_tree.TreeSettings(min_count=50, min_divergence=6)
+    levels = suffix_tree.read_levels(suffix_tree.fit_tree(documents(spark, made), 3, settings).collect(), settings.depth)
+    assert int.from_bytes(b"jkvwxzq\0") in levels[7].contexts  # the nearest symbol first
+
+
+def plain_tree_scores(training, texts, settings):
+    """The suffix tree with dictionaries: counts after every context, then the longest kept one for each symbol."""
+    after, kept = defaultdict(Counter), {}
+    symbols = lambda text: b" ".join(suffix_tree.tokens(text)) + b"\n"
+    for own in map(symbols, training):
+        for i, symbol in enumerate(own):
+            for length in range(min(i + 1, settings.depth) + 1):
+                after[(b"\n" + own)[i + 1 - length:i + 1]][symbol] += 1
+
+    def p(context, symbol):
+        while context not in kept:
+            if not context:
+                return (after[b""][symbol] + 1) / (sum(after[b""].values()) + 256)
+            context = context[1:]
+        lent = settings.smoothing * len(after[context])
+        return (after[context][symbol] + lent * p(context[1:], symbol)) / (sum(after[context].values()) + lent)
+
+    for context in sorted(after, key=len)[1:]:
+        total = sum(after[context].values())
+        if total >= settings.min_count:
+            evidence = sum(n * math.log(n / total / p(context[1:], s)) for s, n in after[context].items())
+            if evidence >= settings.min_divergence:
+                kept[context] = True
+    for own in map(symbols, texts):
+        yield sum(math.log10(p((b"\n" + own)[max(0, i + 1 - settings.depth):i + 1], s)) for i, s in enumerate(own))
+
+
+@pytest.mark.parametrize(("depth", "cells"), [(7, 1 << 24), (7, 300), (9, 300), (2, 1 << 24), (4, 300)])
+def test_tree_scores_match_a_plain_tree(spark, texts, depth, cells, monkeypatch):
+    """Also with a tree cut into many parts."""
+    monkeypatch.setattr(suffix_tree, "PART_CELLS", cells)
+    settings = suffix_tree.TreeSettings(depth=depth, min_count=5)
+    rows = suffix_tree.score_texts(documents(spark, texts), F.col("doc_id") % 4 == 0, settings).collect()
+    wanted = plain_tree_scores([t for i, t in enumerate(texts) if i % 4], texts, settings)
+    assert {r.doc_id: r.score for r in rows} == pytest.approx(dict(enumerate(wanted)), rel=1e-5)
 
 
 def test_suffix_tree_beats_single_words_on_held_out_documents(spark, data_root):
