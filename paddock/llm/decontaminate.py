@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.shared import broadcast_up_to, lower_ascii, numbered, stored
+from paddock.llm.shared import broadcast_up_to, lower_ascii, numbered, stored, unused_name
 from paddock.sources.tables import read_table
 
 # What separates words once A-Z are lower-cased: ASCII other than digits and letters.
@@ -82,12 +82,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Dat
         "doc_id", "n_words", n_hit.alias("n_hit"), "spans", F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
-    """The documents that hold no benchmark window, unchanged. Each row counts by itself, whatever its doc_id."""
-    docs = numbered(docs, "numbered")
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 10, from_files: bool = False) -> DataFrame:
+    """The documents that hold no benchmark window, unchanged. Each row counts by itself, whatever its doc_id.
+
+    For ``from_files`` see :func:`~paddock.llm.shared.numbered`.
+    """
+    own = unused_name(docs, "_own_number")
+    docs = numbered(docs.withColumnRenamed("_number", own), "numbered", from_files)
     found = benchmark_hits(docs.select(F.col("_number").alias("doc_id"), "text"), benchmark, size)
     found = stored(found.where("n_hit > 0").select(F.col("doc_id").alias("_number")), "contaminated")
-    return docs.join(broadcast_up_to(found, MAX_BROADCAST_WINDOWS), "_number", "left_anti").drop("_number")
+    return docs.join(broadcast_up_to(found, MAX_BROADCAST_WINDOWS), "_number", "left_anti").drop("_number").withColumnRenamed(own, "_number")
 
 
 def document_benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:

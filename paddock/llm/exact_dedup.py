@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.shared import stored
+from paddock.llm.shared import stored, unused_name
 from paddock.sources.tables import read_table
 
 
@@ -29,7 +29,7 @@ def sha256(text: Column) -> Column:
 def _combined(docs: DataFrame, digest: Callable[[Column], Column], salts: int) -> DataFrame:
     """One row per distinct text: _digest, _text, _best (the row with the largest doc_id) and _n (its copies)."""
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    row = F.struct(F.col("doc_id"), F.col("text").isNull().alias("_null"), *[F.col(f"`{c}`") for c in others])
+    row = F.struct(F.col("doc_id"), F.col("text").isNull().alias(unused_name(docs, "_null")), *[F.col(f"`{c}`") for c in others])
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
         digest(text).alias("_digest"), F.pmod(F.spark_partition_id(), F.lit(salts)).alias("_salt"), text.alias("_text"),
@@ -51,7 +51,7 @@ def distinct_documents(docs: DataFrame, digest: Callable[[Column], Column] = sha
     """
     best = _combined(docs, digest, salts)
     value = {c: F.col("_best").getField(c) for c in docs.columns if c != "text"}
-    value["text"] = F.when(~F.col("_best._null"), F.col("_text"))
+    value["text"] = F.when(~F.col("_best").getField(unused_name(docs, "_null")), F.col("_text"))
     return best.select(*[value[c].alias(c) for c in docs.columns])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.sql import Column, DataFrame
@@ -41,11 +42,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame, name: str) -> DataFrame:
-    """``df``, stored, with a number of its own for each row (_number) that stays the same however often it is read."""
+def _place_in_files(df: DataFrame) -> Column | None:
+    """A row's part file and its place there as one number; None unless the files are numbered parts."""
+    parts = [re.search(r"part-(\d+)[^/]*$", path) for path in df.inputFiles()]
+    if not parts or not all(parts) or len({int(p[1]) for p in parts}) < len(parts):
+        return None
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    return F.shiftleft(part, 40) + F.col("_metadata.row_index")
+
+
+def numbered(df: DataFrame, name: str, from_files: bool = False) -> DataFrame:
+    """``df`` with a number of its own for each row (_number) that stays the same however often it is read.
+
+    The table is stored for this, unless ``from_files`` promises that its rows come straight from one table of Parquet
+    files, filtered at most: then they are numbered where they lie.
+    """
+    number = _place_in_files(df) if from_files else None
+    if number is not None:
+        return df.withColumn("_number", number)
     return stored(df.withColumn("_number", F.monotonically_increasing_id()), name)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def broadcast_up_to(df: DataFrame, max_rows: int) -> DataFrame:
     """Ask for a broadcast only if ``df`` is counted to be small; beyond that Spark shuffles both sides.
 

@@ -16,7 +16,6 @@ components with a fixed number of rows per fingerprint.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -57,13 +56,11 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """doc_id and fingerprint (signed long) of every document."""
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            marks = np.fromiter((fingerprint(t, shingle) for t in batch["text"]), dtype=np.int64, count=len(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": marks})
+    @F.pandas_udf("long")
+    def hashed(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.fromiter((fingerprint(t, shingle) for t in texts), dtype=np.int64, count=len(texts)))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(hashed, f"doc_id {kind}, fingerprint long")
+    return docs.select("doc_id", hashed("text").alias("fingerprint"))
 
 
 def _signed(mask: int) -> int:

@@ -426,7 +426,9 @@ def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None
 
     The texts are read once more for each further part of a tree that is too large to be sent whole.
     """
-    docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.monotonically_increasing_id().alias("row"))
+    kind = docs.schema["doc_id"].dataType
+    # As text, ids stay exact beside missing ones.
+    docs = docs.select(F.col("doc_id").cast("string"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.monotonically_increasing_id().alias("row"))
     settings = settings or TreeSettings()
     training = docs.where("NOT held_out")
     branches = branch_count(training)
@@ -455,9 +457,8 @@ def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None
             yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "row": batch["row"], "n_words": sizes,
                                 "common": sums, "rare": rest, "score": part_scores(part, batch["text"])})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     rows = stored(docs.mapInPandas(
-        scored, f"doc_id {kind}, held_out boolean, row long, n_words long, common double, rare array<binary>, score double"), "scored")
+        scored, "doc_id string, held_out boolean, row long, n_words long, common double, rare array<binary>, score double"), "scored")
     if first.own is not None:
         scores = rows.select("row", "score")
         for part in parts:
@@ -469,7 +470,7 @@ def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None
     size = F.col("n_words") + 1
     known = F.col("n_words") - F.col("n_rare") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)
     logs = F.col("common") + F.coalesce("rare_sum", F.lit(0.0)) + float(np.log10(ends + 1))
-    return found.select("doc_id", "held_out", size.alias("n_tokens"), known.cast("long").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
+    return found.select(F.col("doc_id").cast(kind), "held_out", size.alias("n_tokens"), known.cast("long").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
                         (logs - size * float(np.log10(n + v + 1))).alias("base_score"), "score")
 
 
