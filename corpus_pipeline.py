@@ -3,7 +3,11 @@
 ``STAGES`` lists the steps in order. Each is a function of the session, the
 documents that are left, and the folder with the other tables; what it returns
 is written as Parquet and read again as the next stage's documents, so a lost
-executor never costs more than the current stage.
+executor never costs more than the current stage, and a row can be told from all
+others by its place in the files.
+
+Documents may lack an id or share it, and their table may have further columns of
+any name: rows are removed one by one, and all columns of those that stay are kept.
 """
 
 from __future__ import annotations
@@ -20,8 +24,9 @@ MAX_BROADCAST_IDS = 1_000_000
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the toxicity chain rejects."""
-    found = toxicity.toxicity(docs, read_table(spark, data_dir, "labels"))
-    return found.where("NOT _toxicity.rejected").drop("_toxicity")
+    chain = toxicity.fit_chain(docs, read_table(spark, data_dir, "labels"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    return toxicity.score_chain(docs.select(row, "text"), chain).where("NOT _toxicity.rejected").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,25 +36,26 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of every near-duplicate group, one without a doc_id only if all lack it."""
-    docs = numbered(docs, "numbered")
-    found = simhash.near_duplicates(docs.select(F.col("_number").alias("doc_id"), "text"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    docs = numbered(docs.select(row), "numbered", from_files=True)
+    found = simhash.near_duplicates(docs.select(F.col("_number").alias("doc_id"), "row.text"))
     found = found.select(F.col("doc_id").alias("_number"), F.col("component_id").alias("group"))
-    members = stored(found.join(docs.select("_number", "doc_id"), "_number"), "near-groups")
+    members = stored(found.join(docs.select("_number", "row.doc_id"), "_number"), "near-groups")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_number"))["_number"]
     groups = members.groupBy("group").agg(first.alias("kept"), F.count("*").alias("n")).where("n > 1").select("group", "kept")
     groups = broadcast_up_to(stored(groups, "near-kept"), MAX_BROADCAST_IDS)
     extra = stored(members.join(groups, "group").where("_number <> kept").select("_number"), "near-copies")
-    return docs.join(broadcast_up_to(extra, MAX_BROADCAST_IDS), "_number", "left_anti").drop("_number")
+    return docs.join(broadcast_up_to(extra, MAX_BROADCAST_IDS), "_number", "left_anti").select("row.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that hold passages of the benchmark."""
-    return decontaminate.without_benchmark(docs, read_table(spark, data_dir, "benchmark"))
+    return decontaminate.without_benchmark(docs, read_table(spark, data_dir, "benchmark"), from_files=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mix what is left to the target weights: one row per block of training text."""
-    docs = numbered(docs, "numbered")
+    docs = numbered(docs.select("doc_id", "text", "source"), "numbered", from_files=True)
     return mixing.mixed_blocks(docs, mixing.plan_mix(docs, mixing.repeating_weights(3, 1, 2)))
 
 
