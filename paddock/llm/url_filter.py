@@ -36,10 +36,22 @@ def path(url: Column) -> Column:
 
 
 def plain_form(url: Column) -> Column:
-    """One name for addresses that differ only in scheme, ``www.``, fragment, tracking parameters or a closing slash."""
+    """One name for addresses that differ only in scheme, ``www.``, fragment, tracking parameters or a closing slash; NULL without a host."""
     query = F.regexp_extract(_rest(url), r"^[^?#]*\?([^#]*)", 1)
     kept = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(r"^(utm_[^=]*|gclid|fbclid|ref)(=|$)"))
-    return F.concat(F.regexp_replace(host(url), r"^www\.", ""), F.regexp_replace(path(url), r"/+$", ""), F.lit("?"), F.array_join(kept, "&"))
+    name = F.concat(F.regexp_replace(host(url), r"^www\.", ""), F.regexp_replace(path(url), r"/+$", ""), F.lit("?"), F.array_join(kept, "&"))
+    return F.when(host(url) != "", name)
+
+
+def _from_folder(folder: Column, link: Column) -> Column:
+    """The path that a relative link leads to, with ``.`` and ``..`` resolved; what follows ``?`` or ``#`` stays as it is."""
+    steps = F.split(F.concat(folder, F.regexp_extract(link, r"^[^?#]*", 0)), "/")
+    start = F.slice(steps, 1, 0)
+    back = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    found = F.aggregate(steps, start, lambda done, s: F.when(s == "..", back(done)).when(s == ".", done).otherwise(F.concat(done, F.array(s))))
+    # A last step of dots stands for a folder.
+    closing = F.when(F.element_at(steps, -1).isin(".", ".."), "/").otherwise("")
+    return F.concat(F.array_join(found, "/"), closing, F.regexp_extract(link, r"[?#].*$", 0))
 
 
 def _links(pages: DataFrame) -> DataFrame:
@@ -54,8 +66,9 @@ def _links(pages: DataFrame) -> DataFrame:
     absolute = (F.when(F.col("link").contains("://"), F.col("link"))
                 .when(F.col("link").startswith("//"), F.concat(scheme, F.col("link")))
                 .when(F.col("link").startswith("/"), F.concat(site, F.col("link")))
-                .otherwise(F.concat(site, F.regexp_extract(path(F.col("url")), r"^.*/", 0), F.col("link"))))
-    return pages.where("url IS NOT NULL AND html IS NOT NULL").select("url", link.alias("link")).select("url", absolute.alias("target"))
+                .when(F.col("link").rlike("^[?#]"), F.concat(site, path(F.col("url")), F.col("link")))
+                .otherwise(F.concat(site, _from_folder(F.coalesce(F.nullif(F.regexp_extract(path(F.col("url")), r"^.*/", 0), F.lit("")), F.lit("/")), F.col("link")))))
+    return pages.where((host(F.col("url")) != "") & F.col("html").isNotNull()).select("url", link.alias("link")).select("url", absolute.alias("target"))
 
 
 def _with_rule(places: DataFrame, rules: DataFrame) -> DataFrame:
