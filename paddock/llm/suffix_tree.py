@@ -24,15 +24,16 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.shared import stored
+from paddock.llm.shared import numbered, stored
 from paddock.sources.tables import read_table
 
 END = 10  # the end mark: a line feed, which no word contains
@@ -44,7 +45,7 @@ TRUNK = 3
 MAX_GRAMS = 1 << 23
 # Text bytes for which one more branch is worth a task.
 BYTES_PER_BRANCH = 1 << 25
-# Most context-symbol pairs of a part of the tree, 12 bytes each.
+# Most context-symbol pairs of a part of the tree; each takes 12 bytes in a task, about half of that on the way there.
 PART_CELLS = 1 << 24
 
 
@@ -272,15 +273,18 @@ def grow(grams: np.ndarray, n: np.ndarray, lengths: range, before: Level | None,
     return kept_levels, before if before and before.length == lengths[-1] else None
 
 
-TREE = "branch long, length int, n_contexts long, n_cells long, contexts binary, rest binary, grams binary, p binary"
-ARROW_TREE = pa.schema([(c.split()[0], {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[c.split()[1]]) for c in TREE.split(", ")])
+TREE = "branch long, length int, n_contexts long, n_cells long, packed binary"
+ARROW_TREE = pa.schema([("branch", pa.int64()), ("length", pa.int32()), ("n_contexts", pa.int64()), ("n_cells", pa.int64()), ("packed", pa.binary())])
 
 
 def _tree_rows(branch: int, levels: list[Level], width: int) -> list[dict]:
-    """Levels as rows of a table, with log10 probabilities as floats."""
-    logs = lambda values: np.log10(values).astype("<f4").tobytes()
-    return [{"branch": branch, "length": x.length, "n_contexts": len(x.contexts), "n_cells": len(x.grams), "rest": logs(x.rest), "p": logs(x.p),
-             "contexts": _as_bytes(x.contexts, width).tobytes(), "grams": _as_bytes(x.grams, width).tobytes()} for x in levels if len(x.contexts)]
+    """Levels as rows of a table: keys and log10 probabilities (as floats), packed column by column."""
+
+    def planes(keys: np.ndarray, values: np.ndarray) -> bytes:
+        return np.hstack([_as_bytes(keys, width), np.log10(values).astype("<f4").view(np.uint8).reshape(-1, 4)]).T.tobytes()
+
+    return [{"branch": branch, "length": x.length, "n_contexts": len(x.contexts), "n_cells": len(x.grams),
+             "packed": pa.compress(planes(x.contexts, x.rest) + planes(x.grams, x.p), "zstd", asbytes=True)} for x in levels if len(x.contexts)]
 
 
 def branch_count(texts: DataFrame) -> int:
@@ -323,15 +327,28 @@ def fit_tree(texts: DataFrame, branches: int, settings: TreeSettings) -> DataFra
     return stored(tree.unionByName(rows), "tree")
 
 
-def read_levels(rows: list, depth: int) -> list[Level]:
+def _read_row(row: Row, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Contexts with what is left for other symbols, and grams with their probabilities."""
+    both, found, start = width + 4, [], 0
+    planes = np.frombuffer(pa.decompress(row["packed"], both * (row["n_contexts"] + row["n_cells"]), "zstd", asbytes=True), np.uint8)
+    for size in (row["n_contexts"], row["n_cells"]):
+        part = planes[start:start + both * size].reshape(both, size)
+        start += both * size
+        found.append((_sortable(part[:width].T), np.ascontiguousarray(part[width:].T).view("<f4").ravel()))
+    return found
+
+
+def read_levels(rows: list[Row], depth: int) -> list[Level]:
     """Rows of a tree as one level for each length; p and rest are log10 values."""
     levels = []
     for length in range(depth + 1):
-        own = [r for r in rows if r["length"] == length]
-        keys = [_sortable(np.frombuffer(b"".join(r[c] for r in own), np.uint8).reshape(-1, depth + 1)) for c in ("contexts", "grams")]
-        values = [np.frombuffer(b"".join(r[c] for r in own), "<f4") for c in ("rest", "p")]
-        orders = [np.argsort(k, kind="stable") for k in keys]
-        levels.append(Level(length, keys[0][orders[0]], values[0][orders[0]], keys[1][orders[1]], values[1][orders[1]]))
+        own = [_read_row(r, depth + 1) for r in rows if r["length"] == length]
+        arrays = []
+        for part in (0, 1):
+            keys = np.concatenate([_sortable(np.zeros((0, depth + 1), np.uint8)), *(r[part][0] for r in own)])
+            order = np.argsort(keys, kind="stable")
+            arrays += [keys[order], np.concatenate([np.zeros(0, "<f4"), *(r[part][1] for r in own)])[order]]
+        levels.append(Level(length, *arrays))
     return levels
 
 
@@ -352,11 +369,16 @@ def score_grams(levels: list[Level], grams: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Part:
-    """A part of the tree: its levels, and which branches it scores (None: all)."""
+    """A part of the tree, still packed: its rows, and which branches it scores (None: all)."""
 
-    levels: list[Level]
+    rows: list[Row]
+    depth: int
     own: np.ndarray | None
 
+    @cached_property
+    def levels(self) -> list[Level]:
+        return read_levels(self.rows, self.depth)
+
 
 def tree_parts(tree: DataFrame, branches: int, settings: TreeSettings) -> Iterator[Part]:
     """Cut the tree into parts of at most PART_CELLS cells (or one branch), each with the top of the tree."""
@@ -372,7 +394,7 @@ def tree_parts(tree: DataFrame, branches: int, settings: TreeSettings) -> Iterat
     for number, group in enumerate(groups):
         owner[group] = number
     for number, group in enumerate(groups):
-        yield Part(read_levels(tree.where(F.col("branch").isin([-1, *group])).collect(), settings.depth), owner == number if len(groups) > 1 else None)
+        yield Part(tree.where(F.col("branch").isin([-1, *group])).collect(), settings.depth, owner == number if len(groups) > 1 else None)
 
 
 def part_scores(part: Part, texts: Iterable[str | None]) -> np.ndarray:
@@ -416,7 +438,7 @@ def more_scores(texts: DataFrame, part: Broadcast) -> DataFrame:
     return found
 
 
-def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None = None, common_words: int = 100_000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None = None, common_words: int = 100_000, from_files: bool = False) -> DataFrame:
     """Score all texts with a tree and a single-word baseline learned from those not held out.
 
     Returns one row per input row: doc_id, held_out, n_tokens (words and the
@@ -424,17 +446,19 @@ def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None
     of log10((c + 1) / (N + V + 1)) over tokens) and score (the tree's log10
     probability of the text). NULL is an empty text: just an end.
 
-    The texts are read once more for each further part of a tree that is too large to be sent whole.
+    The texts are read once more for each further part of a tree that is too large to be sent whole. For ``from_files``
+    see :func:`~paddock.llm.shared.numbered`.
     """
     kind = docs.schema["doc_id"].dataType
     # As text, ids stay exact beside missing ones.
-    docs = docs.select(F.col("doc_id").cast("string"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.monotonically_increasing_id().alias("row"))
+    docs = docs.select(F.col("doc_id").cast("string"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     settings = settings or TreeSettings()
     training = docs.where("NOT held_out")
     branches = branch_count(training)
     parts = tree_parts(fit_tree(training, branches, settings), branches, settings)
     first = next(parts)
-    docs = docs if first.own is None else stored(docs, "texts")
+    docs = docs.withColumn("_number", F.monotonically_increasing_id()) if first.own is None else numbered(docs, "texts", from_files)
+    docs = docs.withColumnRenamed("_number", "row")
     counts = stored(word_counts(training), "words")
     ends = training.count()
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -477,4 +501,4 @@ def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable every document is under a model of six sevenths of them, against a single-word baseline."""
     docs = read_table(spark, data_dir, "documents")
-    return score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+    return score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2, from_files=True)
