@@ -46,9 +46,10 @@ def confidence_score(prob, market_prob, field_size, horse_runs=None) -> Column:
     p = col(prob)
     m = col(market_prob)
     n = col(field_size)
-    u = 1.0 / F.greatest(n, F.lit(2))
+    u = 1.0 / F.when(n.isNotNull(), F.greatest(n, F.lit(2)))
     conviction = clip((p - u) / (1.0 - u + 1e-9), 0.0, 1.0)
-    ratio = clip(p / F.greatest(m, F.lit(1e-6)), 1e-3, 1e3)
+    # greatest() skips missing values, so a missing price must not reach it.
+    ratio = clip(p / F.when(m.isNotNull(), F.greatest(m, F.lit(1e-6))), 1e-3, 1e3)
     agreement = F.exp(-F.abs(F.log(ratio)) / 1.5)
     experience = F.lit(1.0) if horse_runs is None else clip(col(horse_runs) / 10.0, 0.2, 1.0)
     raw = 100.0 * (0.55 * conviction + 0.30 * agreement + 0.15 * experience)

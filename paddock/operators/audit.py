@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,8 +60,6 @@ def column_role(name: str) -> str:
         return "pre_race"
     if name in MARKET_COLUMNS:
         return "market"
-    import re
-
     if re.match(LEAKAGE_PATTERN, name):
         return "leakage"
     return "derived"
@@ -171,3 +171,10 @@ __all__ = [
     "contradicting_results",
     "MARKET_FEATURES",
 ]
+
+
+def hide_outcomes(table: DataFrame, from_date: str) -> DataFrame:
+    """Blank out every result column of runners dated on or after ``from_date``; undated runners keep theirs."""
+    later = F.coalesce(F.col("date") >= F.lit(from_date).cast("date"), F.lit(False))
+    known_later = [c for c in table.columns if re.match(LEAKAGE_PATTERN, c)]
+    return table.withColumns({c: F.when(~later, F.col(c)) for c in known_later})

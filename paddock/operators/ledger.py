@@ -29,8 +29,8 @@ def _bets(rows: DataFrame, strategy: str, stake: Column) -> DataFrame:
     )
 
 
-def _top_per_race(priced: DataFrame, order: list[Column]) -> DataFrame:
-    w = Window.partitionBy("race_id").orderBy(*order, F.asc_nulls_last("horse_no"), F.asc("horse_id"))
+def _top_per_race(priced: DataFrame, order: list[Column], *last: Column) -> DataFrame:
+    w = Window.partitionBy("race_id").orderBy(*order, F.asc_nulls_last("horse_no"), F.asc("horse_id"), *last)
     return priced.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
 
 
@@ -53,8 +53,8 @@ def bets_value_kelly(priced: DataFrame, edge_threshold: float = 0.05, bankroll:
 
 
 def bets_favourite(priced: DataFrame, flat_stake: float = 1.0) -> DataFrame:
-    """One flat bet per race on the shortest non-missing odds."""
-    top = _top_per_race(priced.filter(F.col("win_odds").isNotNull()), [F.asc("win_odds")])
+    """One flat bet per race on the shortest non-missing odds; of a repeated runner's rows, the one with the least edge."""
+    top = _top_per_race(priced.filter(F.col("win_odds").isNotNull()), [F.asc("win_odds")], F.asc_nulls_last("edge"))
     return _bets(top, "market_favourite", F.lit(flat_stake))
 
 

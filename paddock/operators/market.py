@@ -185,7 +185,7 @@ def risk_flags(prob="model_prob", odds="win_odds", market="fair_market_prob", ru
         "thin_edge": F.coalesce((edge > 0) & (edge < 0.05), F.lit(False)),
         "longshot": F.coalesce(o >= 15, F.lit(False)),
         "low_history": F.coalesce(F.col(runs) < 4, F.lit(False)),
-        "model_market_divergence": F.coalesce(p / F.greatest(m, F.lit(1e-6)) > 2.5, F.lit(False)),
+        "model_market_divergence": F.coalesce(m.isNotNull() & (p / F.greatest(m, F.lit(1e-6)) > 2.5), F.lit(False)),
         "large_field": F.coalesce(F.col(field) >= 14, F.lit(False)),
     }
 

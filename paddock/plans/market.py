@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import odds as fo
-from paddock.operators import market, scoring
+from paddock.operators import audit, cleaning, market, merge, scoring
 from paddock.operators.market import PRICED_COLUMNS
 from paddock.plans.workspace import Workspace
+from paddock.session import work_path
+from paddock.sources.named import open_tables, store_tables
 
 IDS = ["race_id", "horse_no", "horse_id"]
 SIGNAL_NAMES = [n for n, _ in scoring.SIGNALS]
@@ -115,3 +118,30 @@ def risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_races(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priced table: every runner priced with the rule model's probability."""
     return _priced(spark, data_dir).select(*PRICED_COLUMNS)
+
+
+CARD_COLUMNS = ["race_id", "date", "venue", "race_no", "horse_no", "horse_id", "win_odds", "model_prob", "fair_market_prob", "edge",
+                "kelly_stake", "confidence", "is_value"]
+
+
+def price_card(spark: SparkSession, data_dir: str, card_date: str, root: str) -> DataFrame:
+    """Price the races dated on or after ``card_date`` from what is known before them, and store the card under its date.
+
+    The provider's feeds are merged into the tables first. Outcomes from the card date on are hidden from everything that
+    follows, so the card can't know them even where the tables do. ``root`` is a shared folder; storing the card of a date
+    again replaces it.
+    """
+    ws = Workspace.of(spark, data_dir)
+    races = merge.upsert_races(cleaning.clean_races(ws.table("races")), cleaning.clean_race_feed(ws.table("race_feed")))
+    runs = merge.upsert_runners(cleaning.clean_runs(ws.table("runs")), cleaning.clean_runner_feed(ws.table("runner_feed")))
+    table = cleaning.load_tables(races, runs, persist=False)
+    table = audit.hide_outcomes(table, card_date).persist(StorageLevel.MEMORY_AND_DISK)
+    priced = ws.priced_table(table).where(F.col("date") >= F.lit(card_date).cast("date"))
+    numbers = table.where(F.col("date") >= F.lit(card_date).cast("date")).select("race_id", "race_no").distinct()
+    store_tables(spark, root, f"card-{card_date}", {"card": priced.join(numbers, "race_id").select(*CARD_COLUMNS)})
+    return open_tables(spark, root, f"card-{card_date}")["card"]
+
+
+def race_day_card(spark: SparkSession, data_dir: str, card_date: str = "2019-08-21") -> DataFrame:
+    """The priced card of the coming races: every runner's chance, edge and stake."""
+    return price_card(spark, data_dir, card_date, work_path(spark, "race-cards"))

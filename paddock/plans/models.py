@@ -199,3 +199,37 @@ def calibrate_win_prob(spark: SparkSession, data_dir: str) -> DataFrame:
               for c in ("rule_prob", "calibrated_prob")]
     write_parquet(reduce(DataFrame.unionByName, losses), f"{base}/log_loss")
     return calibrated.drop("won")
+
+
+def _fold_summary(priced: DataFrame) -> DataFrame:
+    """Ranking metrics, log loss and returns of three strategies on one fold's priced test rows."""
+    returns = ledger.strategy_summary(ledger.settle_bets(ledger.all_bets(priced))).agg(*[
+        F.max(F.when((F.col("strategy") == name) & (F.col("staked") > 0), F.col("profit") / F.col("staked"))).alias(column)
+        for name, column in (("model_top_flat", "model_top_roi"), ("value_flat", "value_flat_roi"), ("market_favourite", "favourite_roi"))])
+    ranking = evaluation.ranking_metrics(priced).select("races_scored", "top1_hit_rate", "mean_reciprocal_rank")
+    return ranking.crossJoin(evaluation.probability_metrics(priced).select("log_loss")).crossJoin(returns)
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per calendar year after the first: a ranker fitted on all earlier years, tested and bet on that year.
+
+    Features are built once; they look back only, so later years can't reach earlier folds. The priced test rows of all
+    folds are written beside the result, one folder per year.
+    """
+    rows = Workspace.of(spark, data_dir).feature_frame("race").where("date IS NOT NULL")
+    rows = rows.withColumns({"rel": learning.relevance("field_size", "result"), "year": F.year("date")})
+    sizes = {r["year"]: r["n"] for r in rows.groupBy("year").agg(F.count(F.lit(1)).alias("n")).orderBy("year").collect()}
+    base, folds = work_path(spark, "walk-forward"), []
+    for year in list(sizes)[1:]:
+        model = learning.RaceRanker().fit(rows.where(F.col("year") < year))
+        probs = learning.softmax_by_race(model.score(rows.where(F.col("year") == year)))
+        probs = probs.withColumns({"draw": F.col("draw_raw"), "distance": F.col("distance_raw")})
+        write_parquet(market.price_races(probs, prob_col="model_prob", method="multiplicative", keep=["won"]), f"{base}/test_year={year}")
+        earlier = sum(n for y, n in sizes.items() if y < year)
+        counts = spark.range(1).select(F.lit(year).alias("test_year"), F.lit(earlier).cast("long").alias("n_train"), F.lit(sizes[year]).cast("long").alias("n_test"))
+        folds.append(counts.crossJoin(_fold_summary(spark.read.parquet(f"{base}/test_year={year}"))))
+    return reduce(DataFrame.unionByName, folds) if folds else spark.createDataFrame([], WALK_FORWARD)
+
+
+WALK_FORWARD = ("test_year int, n_train long, n_test long, races_scored long, top1_hit_rate double, mean_reciprocal_rank double, "
+                "log_loss double, model_top_roi double, value_flat_roi double, favourite_roi double")

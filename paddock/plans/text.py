@@ -10,7 +10,8 @@ from paddock.operators import answers, narration, questions, scoring, search
 from paddock.operators.ledger import value_picks as pick_values
 from paddock.plans.workspace import Workspace
 from paddock.session import work_path
-from paddock.sources.tables import write_parquet
+from paddock.sources.named import open_tables, store_tables
+from paddock.sources.tables import read_table, write_parquet
 
 IDS = ["race_id", "horse_no", "horse_id"]
 RUNNER_PROMPT_SYSTEM = (
@@ -71,30 +72,56 @@ def race_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+INDEX_NAME = "race-cards"
+
+
+def store_index(spark: SparkSession, data_dir: str, root: str, name: str) -> dict[str, DataFrame]:
+    """Fit the retrieval index over the race cards and store it under ``name`` in ``root``: documents, vocabulary and vectors."""
+    cards = race_cards(spark, data_dir)
+    base = work_path(spark, "retrieval-index")
+    write_parquet(search.tfidf_vocabulary(cards), f"{base}/vocabulary")
+    vocabulary = spark.read.parquet(f"{base}/vocabulary")
+    write_parquet(search.tfidf_vectors(cards, vocabulary), f"{base}/vectors")
+    vectors = spark.read.parquet(f"{base}/vectors")
+    counts = vectors.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_terms"))
+    documents = cards.join(counts, "doc_id", "left").select(
+        "doc_id", "text", "meta", F.coalesce(F.col("n_terms"), F.lit(0).cast("long")).alias("n_terms")
+    )
+    store_tables(spark, root, name, {"documents": documents, "vocabulary": vocabulary, "vectors": vectors})
+    return open_tables(spark, root, name)
+
+
 def _index(spark, data_dir) -> dict:
     ws = Workspace.of(spark, data_dir)
-    key = ("index",)
-    if key not in ws._stages:
-        cards = race_cards(spark, data_dir)
-        vocabulary = search.tfidf_vocabulary(cards)
-        base = work_path(spark, "retrieval-index")
-        write_parquet(vocabulary, f"{base}/vocabulary")
-        vocabulary = spark.read.parquet(f"{base}/vocabulary")
-        vectors = search.tfidf_vectors(cards, vocabulary)
-        write_parquet(vectors, f"{base}/vectors")
-        vectors = spark.read.parquet(f"{base}/vectors")
-        counts = vectors.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_terms"))
-        documents = cards.join(counts, "doc_id", "left").select(
-            "doc_id", "text", "meta", F.coalesce(F.col("n_terms"), F.lit(0).cast("long")).alias("n_terms")
-        )
-        write_parquet(documents, f"{base}/documents")
-        ws._stages[key] = {
-            "path": base,
-            "documents": spark.read.parquet(f"{base}/documents"),
-            "vocabulary": vocabulary,
-            "vectors": vectors,
-        }
-    return ws._stages[key]
+    return ws._stage(("index",), lambda: store_index(spark, data_dir, work_path(spark, "indexes"), INDEX_NAME))
+
+
+def index_prompts(spark: SparkSession, asked: DataFrame, root: str, name: str) -> DataFrame:
+    """A prompt for every retrieval question in ``asked``, with the evidence that a stored index holds for it.
+
+    ``asked`` has question_id and text. Nothing is fitted: cards, vocabulary and vectors are those stored under ``name``.
+    """
+    index = open_tables(spark, root, name)
+    routed = questions.route_questions(questions.parse_questions(asked)).where("route = 'retrieval'").select("question_id", "text")
+    routed = routed.persist(StorageLevel.MEMORY_AND_DISK)
+    hits = search.search_sparse(routed.where("text IS NOT NULL"), index["vectors"], index["vocabulary"], index["documents"])
+    cards = hits.join(index["documents"].select("doc_id", F.col("text").alias("card")), "doc_id")
+    line = F.struct("rank", "doc_id", F.concat(F.lit("["), F.col("doc_id"), F.lit("] "), F.col("card")).alias("line"))
+    found = cards.groupBy("question_id").agg(F.array_sort(F.collect_list(line)).alias("found"))
+    known = F.coalesce("found", F.array().cast(found.schema["found"].dataType))
+    prompt = F.concat(
+        F.lit(f"{RAG_PROMPT_SYSTEM} If they don't hold the answer, say so.\n\nQUESTION: "), F.coalesce("text", F.lit("")),
+        F.lit("\n\nRACE CARDS:\n"), F.array_join(F.transform(known, lambda x: x["line"]), "\n"))
+    return routed.join(found, "question_id", "left").select(
+        "question_id", F.transform(known, lambda x: x["doc_id"]).alias("doc_ids"), prompt.alias("prompt"), F.lit(600).alias("max_tokens"))
+
+
+def stored_index_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the index, then open it by name in a session of its own and write the prompts of all retrieval questions."""
+    root = work_path(spark, "indexes")
+    store_index(spark, data_dir, root, INDEX_NAME)
+    later = spark.newSession()
+    return index_prompts(later, read_table(later, data_dir, "questions"), root, INDEX_NAME)
 
 
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

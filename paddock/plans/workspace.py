@@ -60,6 +60,12 @@ class Workspace:
             lambda: cleaning.load_tables(self.table("races"), self.table("runs"), persist=True),
         )
 
+    def priced_table(self, table: DataFrame, history: str = "row", method: str = "multiplicative") -> DataFrame:
+        """Price the runners of another cleaned runner table with the rule model, as :meth:`priced` does this folder's."""
+        own = Workspace(self.spark, self.data_dir)
+        own._stages[("runner_table",)] = table
+        return own.priced(history, method)
+
     def feature_frame(self, history: str = "row") -> DataFrame:
         """Features per runner plus raw pass-through columns (persisted)."""
 
