@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import parse_double, parse_long, trim_ws
 from paddock.schema import (
+    ID_COLUMNS,
     RACE_ALIASES,
     RACE_FEED_DOUBLE,
     RACE_FEED_LONG,
@@ -19,6 +20,7 @@ from paddock.schema import (
     RUNNER_ALIASES,
     RUNNER_FEED_DOUBLE,
     RUNNER_FEED_LONG,
+    TABLE_COLUMNS,
 )
 
 DATE_PATTERNS = [(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"), (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$", "yyyy/MM/dd")]
@@ -68,6 +70,32 @@ def parse_dates(feed: DataFrame) -> DataFrame:
     )
 
 
+def typed_table(df: DataFrame, name: str) -> DataFrame:
+    """The races or runs table read as text, with the columns and types it has elsewhere.
+
+    Provider spellings are renamed. An empty field and an unreadable number or date are NULL; other text stays exactly
+    as it is. Missing columns are NULL, except ``won``, which cleaning derives; without its ids a table is an error.
+    """
+    df = canonical_columns(df, RACE_ALIASES | RUNNER_ALIASES)
+    missing = [c for c in ID_COLUMNS[name] if c not in df.columns]
+    if missing:
+        raise ValueError(f"table '{name}' has no column {', '.join(missing)}")
+    columns = []
+    for column, kind in (part.split() for part in TABLE_COLUMNS[name].split(", ")):
+        if column == "won" and column not in df.columns:
+            continue
+        if column not in df.columns:
+            value = F.lit(None)
+        elif kind == "date":
+            value = parse_date(column)
+        elif kind == "string":
+            value = F.nullif(F.col(column), F.lit(""))
+        else:
+            value = F.nanvl(parse_double(column), F.lit(None).cast("double")) if kind == "double" else parse_long(column)
+        columns.append(value.cast(kind).alias(column))
+    return df.select(*columns)
+
+
 def first_row_per_key(df: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
     """One row per key: the first when the key's rows are sorted by ``order`` ascending, nulls last.
 

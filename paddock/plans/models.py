@@ -210,8 +210,8 @@ def _fold_summary(priced: DataFrame) -> DataFrame:
     return ranking.crossJoin(evaluation.probability_metrics(priced).select("log_loss")).crossJoin(returns)
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per calendar year after the first: a ranker fitted on all earlier years, tested and bet on that year.
+def walk_forward_backtest(spark: SparkSession, data_dir: str, rounds: int = 12) -> DataFrame:
+    """One row per calendar year after the first: a ranker of ``rounds`` trees fitted on all earlier years, tested and bet on that year.
 
     Features are built once; they look back only, so later years can't reach earlier folds. The priced test rows of all
     folds are written beside the result, one folder per year.
@@ -221,7 +221,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = {r["year"]: r["n"] for r in rows.groupBy("year").agg(F.count(F.lit(1)).alias("n")).orderBy("year").collect()}
     base, folds = work_path(spark, "walk-forward"), []
     for year in list(sizes)[1:]:
-        model = learning.RaceRanker().fit(rows.where(F.col("year") < year))
+        model = learning.RaceRanker(rounds=rounds).fit(rows.where(F.col("year") < year))
         probs = learning.softmax_by_race(model.score(rows.where(F.col("year") == year)))
         probs = probs.withColumns({"draw": F.col("draw_raw"), "distance": F.col("distance_raw")})
         write_parquet(market.price_races(probs, prob_col="model_prob", method="multiplicative", keep=["won"]), f"{base}/test_year={year}")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import cleaning, features, market, scoring
 from paddock.operators.audit import time_split
+from paddock.schema import TABLE_COLUMNS
 from paddock.sources.tables import read_table
 
 # Raw copies of columns that the feature matrix zero-fills, kept for pricing and narration.
@@ -51,7 +52,10 @@ class Workspace:
         return df
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        """A table of the folder. Races and runs that were delivered as text get their types."""
+        df = read_table(self.spark, self.data_dir, name)
+        as_text = name in TABLE_COLUMNS and all(kind == "string" for _, kind in df.dtypes)
+        return cleaning.typed_table(df, name) if as_text else df
 
     def runner_table(self) -> DataFrame:
         """The cleaned runner table (persisted)."""

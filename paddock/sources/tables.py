@@ -7,11 +7,15 @@ error, never an empty result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paddock.schema import RACE_ALIASES, RUNNER_ALIASES, TABLE_COLUMNS
+
 
 class MissingTableError(FileNotFoundError):
     """Raised when a required input table does not exist."""
@@ -22,7 +26,7 @@ def _join(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read table ``name`` from ``folder`` as Parquet, falling back to CSV.
+    """Read table ``name`` from ``folder`` as Parquet, falling back to CSV (a file or a folder of files).
 
     CSV columns are read as text and cast to ``schema`` by name when given.
     """
@@ -32,7 +36,7 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
         if "PATH_NOT_FOUND" not in str(parquet_error) and "does not exist" not in str(parquet_error):
             raise
     try:
-        df = read_csv(spark, _join(folder, f"{name}.csv"))
+        df = read_csv_files(spark, _join(folder, f"{name}.csv"), RACE_ALIASES | RUNNER_ALIASES if name in TABLE_COLUMNS else None)
     except AnalysisException as csv_error:
         raise MissingTableError(f"table '{name}' not found in {folder}") from csv_error
     if schema is not None:
@@ -45,7 +49,7 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
 _EMPTY_MARK = "\u0000empty\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
     """Read CSV with a header row; quoted fields may hold commas, quotes and line breaks.
 
     An unquoted empty field is NULL and a quoted empty field ``""`` is the empty string.
@@ -62,6 +66,24 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return df.withColumns(text_cols) if text_cols else df
 
 
+def read_csv_files(spark: SparkSession, path: str, names: dict[str, str] | None = None) -> DataFrame:
+    """Read all CSV files under ``path`` as text, matching columns by name: each file may have its own order and columns.
+
+    Files with the same header are read together; a column that some files lack is NULL there. ``names`` maps other
+    spellings of columns to their names.
+    """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    # The first line of each file: the first one read of its first block.
+    lines = lines.where("start = 0").withColumn("at", F.monotonically_increasing_id())
+    files: dict[str, list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).orderBy("file").collect():
+        files.setdefault(row["header"], []).append(row["file"])
+    if not files:
+        return read_csv(spark, path)
+    parts = [read_csv(spark, group).withColumnsRenamed(names or {}) for group in files.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` to folder ``path`` as CSV with a header, replacing earlier output.
 
