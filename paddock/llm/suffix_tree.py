@@ -46,7 +46,7 @@ MAX_GRAMS = 1 << 23
 # Text bytes for which one more branch is worth a task.
 BYTES_PER_BRANCH = 1 << 25
 # Most context-symbol pairs of a part of the tree; each takes 12 bytes in a task, about half of that on the way there.
-PART_CELLS = 1 << 24
+PART_CELLS = 10_000_000
 
 
 @dataclass(frozen=True)
