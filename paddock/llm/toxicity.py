@@ -30,8 +30,6 @@ class ChainSettings:
     #: A word is an input if its log-likelihood ratio against any category reaches this: chance alone
     #: does so for about one word in a million.
     min_evidence: float = 24.0
-    #: Of those words, the most telling ones are kept.
-    max_words: int = 10_000
     folds: int = 3
     penalty: float = 0.0005
     threshold: float = 0.5
@@ -67,7 +65,7 @@ def _telling_words(rows: DataFrame, settings: ChainSettings) -> list[str]:
         evidence = F.greatest(evidence, term(with_yes, yes * have) + term(with_no, no * have)
                               + term(yes - with_yes, yes * (1 - have)) + term(no - with_no, no * (1 - have)))
     best = counts.withColumn("evidence", evidence).where((F.col("evidence") >= settings.min_evidence) & (F.col("word") != ""))
-    return [r["word"] for r in best.orderBy(F.desc("evidence"), "word").limit(settings.max_words).collect()]
+    return [r["word"] for r in best.orderBy(F.desc("evidence"), "word").collect()]
 
 
 def _with_probability(rows: DataFrame, model: LogisticRegressionModel, before: list[str], name: str) -> DataFrame:
