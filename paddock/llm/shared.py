@@ -43,7 +43,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def _place_in_files(df: DataFrame) -> Column | None:
-    """A row's part file and its place there as one number; None unless the files are numbered parts."""
+    """A row's part file and its place there as one number; None unless there is one Parquet file or all are numbered parts."""
+    if len(df.inputFiles()) == 1 and df.inputFiles()[0].endswith(".parquet"):
+        return F.col("_metadata.row_index")
     parts = [re.search(r"part-(\d+)[^/]*$", path) for path in df.inputFiles()]
     if not parts or not all(parts) or len({int(p[1]) for p in parts}) < len(parts):
         return None
