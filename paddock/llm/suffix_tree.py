@@ -38,7 +38,8 @@ from paddock.sources.tables import read_table
 
 END = 10  # the end mark: a line feed, which no word contains
 BYTES = 256
-CHUNK = 1 << 22
+# Symbols that a task works on at a time; each takes about 120 bytes meanwhile.
+CHUNK = 1 << 20
 # Symbols at the end of a context that decide where its branch grows.
 TRUNK = 3
 # Different grams that a task counts before it passes them on.
@@ -377,7 +378,9 @@ class Part:
 
     @cached_property
     def levels(self) -> list[Level]:
-        return read_levels(self.rows, self.depth)
+        """The part unpacked; its packed rows are let go."""
+        rows, self.rows = self.rows, []
+        return read_levels(rows, self.depth)
 
 
 def tree_parts(tree: DataFrame, branches: int, settings: TreeSettings) -> Iterator[Part]:
