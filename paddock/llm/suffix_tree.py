@@ -345,10 +345,13 @@ def read_levels(rows: list[Row], depth: int) -> list[Level]:
     for length in range(depth + 1):
         own = [_read_row(r, depth + 1) for r in rows if r["length"] == length]
         arrays = []
-        for part in (0, 1):
-            keys = np.concatenate([_sortable(np.zeros((0, depth + 1), np.uint8)), *(r[part][0] for r in own)])
+        for _ in ("contexts", "grams"):
+            read = [r.pop(0) for r in own]
+            keys = np.concatenate([_sortable(np.zeros((0, depth + 1), np.uint8)), *(r[0] for r in read)])
+            values = np.concatenate([np.zeros(0, "<f4"), *(r[1] for r in read)])
+            del read  # before sorting, which needs as much again
             order = np.argsort(keys, kind="stable")
-            arrays += [keys[order], np.concatenate([np.zeros(0, "<f4"), *(r[part][1] for r in own)])[order]]
+            arrays += [keys[order], values[order]]
         levels.append(Level(length, *arrays))
     return levels
 
@@ -466,8 +469,8 @@ def score_texts(docs: DataFrame, held_out: Column, settings: TreeSettings | None
     ends = training.count()
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     n, v = total + ends, distinct + (ends > 0)
-    # At most ``common_words`` words can reach this count. They are looked up while scoring; the others are joined.
-    common = counts.where(F.col("n") >= max(1.0, total / common_words)).collect()
+    # The most frequent words are looked up while scoring; the others are joined.
+    common = counts.orderBy(F.desc("n"), "word").limit(common_words).collect()
     sc = docs.sparkSession.sparkContext
     model = sc.broadcast((first, {bytes(r["word"]): float(np.log10(r["n"] + 1)) for r in common}))
 
