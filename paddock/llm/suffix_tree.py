@@ -43,7 +43,7 @@ CHUNK = 1 << 20
 # Symbols at the end of a context that decide where its branch grows.
 TRUNK = 3
 # Different grams that a task counts before it passes them on.
-MAX_GRAMS = 1 << 23
+MAX_GRAMS = 1 << 22
 # Text bytes for which one more branch is worth a task.
 BYTES_PER_BRANCH = 1 << 25
 # Most context-symbol pairs of a part of the tree; each takes 12 bytes in a task, about half of that on the way there.
