@@ -99,6 +99,28 @@ def test_ranker_laws_and_storage(spark, small):
     assert all(abs(again[k] - before[k]) < 1e-9 for k in before)
 
 
+def test_fitting_the_ranker_stores_no_rows_per_round(spark, small):
+    from pathlib import Path
+
+    from paddock.session import checkpoint_dir
+
+    kept = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(kept.rglob("*"))
+    model = learning.RaceRanker(rounds=2).fit(models._train(spark, small))
+    assert len(model.trees) == 2 and set(kept.rglob("*")) == before
+
+
+def test_a_race_above_the_block_size_is_fitted_like_any_other(spark, small, monkeypatch):
+    train = models._train(spark, small).where("race_id % 10 = 0").localCheckpoint()
+    usual = learning.RaceRanker(rounds=2).fit(train)
+    monkeypatch.setattr(learning, "PAIR_BLOCK", 9)
+    split = learning.RaceRanker(rounds=2).fit(train)
+    scores = usual.score(train).select("race_id", "horse_no", "horse_id", F.col("score").alias("a")).join(
+        split.score(train).select("race_id", "horse_no", "horse_id", F.col("score").alias("b")), ["race_id", "horse_no", "horse_id"])
+    # Ties before the first tree are in no fixed order, so the trees may differ a little.
+    assert scores.agg(F.corr("a", "b")).first()[0] > 0.5
+
+
 def test_classifier_beats_base_rate(spark, small):
     scored = models.fit_classifier(spark, small)
     test_rows = models._test(spark, small).select("race_id", "horse_no", "horse_id", "y")
