@@ -116,3 +116,14 @@ def test_mutating_a_race_does_not_move_its_own_features(spark):
     later_same_day = [r for r in dates if dates.get(r) == dates[target] and r < target]
     if not later_same_day:
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_histories_shuffle_only_the_columns_they_need(spark):
+    row = (1, 1, 1, 1, 1, dt.date(2020, 1, 1), 0, 2, "as given")
+    df = spark.createDataFrame(
+        [row], "race_id long, horse_no long, horse_id long, jockey_id long, trainer_id long, date date, won int, result int, note string")
+    plan = history.all_history(df)._jdf.queryExecution().optimizedPlan().toString()
+    # The window of an entity's day reads no column but its own: the note stays with the row.
+    days = [line for line in plan.splitlines() if "_block_date" in line]
+    assert days and not any("note" in line for line in days)
+    assert history.all_history(df).first()["note"] == "as given"
