@@ -80,3 +80,17 @@ def test_routing(spark):
     no_index = {r.question_id: r.route for r in questions.route_questions(questions.parse_questions(qs), has_index=False).collect()}
     assert no_index[4] == "help"
     assert F is not None
+
+
+def test_sparse_search_sends_each_card_to_few_blocks_of_questions():
+    # 200,000 questions: every card is copied once per block of them.
+    assert search._blocks(200_000, search.SPARSE_QUERY_ROWS) <= 7
+
+
+def test_the_best_scores_are_those_of_a_full_sort():
+    rng = np.random.default_rng(3)
+    for n in (1, 4, 5, 6, 40):
+        scores = rng.integers(0, 4, n).astype(float)
+        scores[0] = -np.inf
+        full = [i for i in np.argsort(-scores, kind="stable") if np.isfinite(scores[i])][:5]
+        assert search._best(scores, 5).tolist() == full
