@@ -127,3 +127,22 @@ def test_histories_shuffle_only_the_columns_they_need(spark):
     days = [line for line in plan.splitlines() if "_block_date" in line]
     assert days and not any("note" in line for line in days)
     assert history.all_history(df).first()["note"] == "as given"
+
+
+def test_few_busy_entities_among_many_equal_plain_windows(spark, monkeypatch):
+    # Only the hot jockey of the made-up rows is split into days; the others' careers stay in one piece.
+    monkeypatch.setattr(history, "BUSY_SHARE", 0.3)
+    df = spark.createDataFrame(_random_rows(seed=3), SCHEMA).repartition(5)
+    busy = history._busy_keys(df, ["jockey_id"]).first()[0]
+    assert 100 in busy and len(busy) <= 4
+    ours = history.all_history(df).select(
+        "race_id", "horse_no", "horse_id", "jockey_id", F.col("jockey_runs").alias("runs"), F.col("jockey_win_rate").alias("rate"),
+        F.col("jockey_form_pos_20").alias("form"))
+    assert diff(ours.collect(), _plain(df, "jockey_id", "jockey", 20).collect(), digits=9) == ""
+
+
+def test_rows_with_histories_lie_by_race(spark):
+    rows = history.all_history(spark.createDataFrame(_random_rows(20), SCHEMA))
+    by_race = rows.withColumn("runners", F.count(F.lit(1)).over(Window.partitionBy("race_id")))
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (rows, by_race)]
+    assert shuffles[0] == shuffles[1]
