@@ -83,3 +83,15 @@ def test_csv_files_give_the_rows_of_parquet(spark, sf_small, tmp_path):
         assert found.dtypes == wanted.dtypes
         assert found.exceptAll(wanted).count() == wanted.exceptAll(found).count() == 0
     assert ingest.load_tables(spark, str(tmp_path)).count() == ingest.load_tables(spark, sf_small).count()
+
+
+def test_race_card_prices_stored_runners_without_repeating_the_merge(spark, sf_small, monkeypatch):
+    plans, price = [], Workspace.priced_table
+
+    def priced_table(self, table, *options):
+        plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+        return price(self, table, *options)
+
+    monkeypatch.setattr(Workspace, "priced_table", priced_table)
+    assert market.race_day_card(spark, sf_small).count() > 0
+    assert len(plans) == 1 and "Join" not in plans[0]
