@@ -1,6 +1,7 @@
 """Retrieval, routing and narration on rows built here."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from paddock.operators import questions, search
@@ -94,3 +95,11 @@ def test_the_best_scores_are_those_of_a_full_sort():
         scores[0] = -np.inf
         full = [i for i in np.argsort(-scores, kind="stable") if np.isfinite(scores[i])][:5]
         assert search._best(scores, 5).tolist() == full
+
+
+def test_sparse_scores_need_no_room_for_absent_terms():
+    terms = [[0, 7], None, [7, 9_999_999]] * 700
+    docs = pd.DataFrame({"dterms": terms, "dweights": [None if t is None else [0.5, 0.25] for t in terms]})
+    asked = pd.DataFrame({"qterms": [[7, 9_999_999], None], "qweights": [[2.0, 4.0], None]})
+    found = list(search._sparse_scores(10_000_000)(asked, docs))
+    assert found[0].tolist() == [0.5, 0.0, 2.0] * 700 and not found[1].any()
