@@ -103,3 +103,17 @@ def test_sparse_scores_need_no_room_for_absent_terms():
     asked = pd.DataFrame({"qterms": [[7, 9_999_999], None], "qweights": [[2.0, 4.0], None]})
     found = list(search._sparse_scores(10_000_000)(asked, docs))
     assert found[0].tolist() == [0.5, 0.0, 2.0] * 700 and not found[1].any()
+
+
+def test_dense_search_sends_each_vector_to_few_blocks():
+    # 200,000 vectors in blocks of 2,048 would be sent 98 times each.
+    assert search._blocks(200_000, search.DENSE_ROWS) == 7
+
+
+def test_dense_scores_are_the_same_in_any_portion(monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = [*rng.normal(size=(7, 3)).tolist(), None, [0.0, 0.0, 0.0], [1.0, 2.0]]
+    asked, given = pd.DataFrame({"qvec": vectors}), pd.DataFrame({"dvec": vectors[::-1]})
+    whole = np.array(list(search._cosine_scores(asked, given)))
+    monkeypatch.setattr(search, "SCORED_AT_ONCE", 3)
+    assert whole.shape == (10, 10) and np.allclose(whole, np.array(list(search._cosine_scores(asked, given))))
