@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paddock.operators import history
+from paddock.operators import cleaning, history
+from paddock.session import tasks_for
 from tests.frames import diff
 
 SCHEMA = "race_id long, date date, horse_no long, horse_id long, jockey_id long, trainer_id long, result long, won int"
@@ -146,3 +147,21 @@ def test_rows_with_histories_lie_by_race(spark):
     by_race = rows.withColumn("runners", F.count(F.lit(1)).over(Window.partitionBy("race_id")))
     shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (rows, by_race)]
     assert shuffles[0] == shuffles[1]
+
+
+def test_histories_are_the_same_over_any_number_of_tasks(spark):
+    rows = spark.range(300).selectExpr(
+        "id DIV 6 AS race_id", "id % 6 + 1 AS horse_no", "id * 7 % 40 AS horse_id", "id % 3 AS jockey_id", "id % 5 AS trainer_id",
+        "date_add(DATE'2020-01-01', CAST(id DIV 12 AS int)) AS date", "CAST(id % 6 = 2 AS int) AS won", "(id + 4) % 6 + 1 AS result")
+    for mode in ("row", "race"):
+        usual, dealt = history.all_history(rows, mode), history.all_history(rows, mode, tasks=11)
+        assert sorted(map(str, usual.collect())) == sorted(map(str, dealt.collect()))
+
+
+def test_many_rows_get_more_tasks_than_the_session_sets(spark):
+    assert tasks_for(spark, 1_000) is None
+    assert tasks_for(spark, 2_000_000) == 20
+    races = spark.createDataFrame([(1, "ST")], "race_id long, venue string")
+    runs = spark.range(50).selectExpr("id % 9 AS race_id", "id AS horse_id", "1 AS won", "1L AS result", "2.0D AS win_odds")
+    table = cleaning.load_tables(races, runs, persist=False, tasks=20)
+    assert table.rdd.getNumPartitions() == 20 and table.count() == 50
