@@ -5,6 +5,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from paddock.operators import questions, search
+from paddock.plans import text
+from paddock.plans.workspace import Workspace
 
 
 def test_tfidf_weights(spark):
@@ -117,3 +119,9 @@ def test_dense_scores_are_the_same_in_any_portion(monkeypatch):
     whole = np.array(list(search._cosine_scores(asked, given)))
     monkeypatch.setattr(search, "SCORED_AT_ONCE", 3)
     assert whole.shape == (10, 10) and np.allclose(whole, np.array(list(search._cosine_scores(asked, given))))
+
+
+def test_race_cards_do_not_keep_whole_runner_rows(spark, sf_small):
+    folder = f"{sf_small}/."  # another spelling, so that nothing is kept for it yet
+    assert text.race_cards(spark, folder).count() > 0
+    assert ("runner_table",) not in Workspace.of(spark, folder)._stages
