@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paddock.operators import learning
+from paddock.operators import boosting, learning
 from paddock.plans import models
 
 
@@ -121,6 +121,30 @@ def test_a_race_above_the_block_size_is_fitted_like_any_other(spark, small, monk
     assert scores.agg(F.corr("a", "b")).first()[0] > 0.5
 
 
+def test_a_tree_is_fitted_from_sums_per_bin(spark):
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, 4, size=(3, 400)).astype(np.uint8)
+    g, h = np.where(bins[1] > 1, 2.0, -1.0) + np.where(bins[2] > 0, 0.25, 0.0), np.ones(400)
+    blocks = [(bins[:, lo:lo + 100], g[lo:lo + 100], h[lo:lo + 100]) for lo in range(0, 400, 100)]
+    tree = boosting.fit_tree(spark.sparkContext.parallelize(blocks, 4), inputs=3, width=4, depth=2, min_rows=5)
+    assert tree["input"] == [1, 2, 2] and tree["bin"] == [1, 0, 0]
+    assert tree["step"] == pytest.approx([-1.0, -0.75, 2.0, 2.25])
+    assert boosting.total([tree], bins, 1.0) == pytest.approx(g)
+
+
+def test_bins_keep_rare_values_apart(spark):
+    rows = spark.range(1000).select((F.col("id") == 7).cast("double").alias("rare"), F.col("id").cast("double").alias("even"))
+    rare, even = boosting.fit_cuts(rows, ["rare", "even"], 32)
+    assert rare.tolist() == [0.5] and len(even) == 31 and np.ptp(np.diff(even)) <= 2
+
+
+def test_the_order_of_training_rows_does_not_matter(spark, small):
+    train = models._train(spark, small).where("race_id % 10 = 0").localCheckpoint()
+    fits = [learning.RaceRanker(rounds=2).fit(rows) for rows in (train, train.orderBy(F.desc("horse_id")))]
+    assert [t["input"] for t in fits[0].trees] == [t["input"] for t in fits[1].trees]
+    assert np.allclose([t["step"] for t in fits[0].trees], [t["step"] for t in fits[1].trees])
+
+
 def test_classifier_beats_base_rate(spark, small):
     scored = models.fit_classifier(spark, small)
     test_rows = models._test(spark, small).select("race_id", "horse_no", "horse_id", "y")
