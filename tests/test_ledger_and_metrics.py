@@ -99,3 +99,18 @@ def test_approximate_calibration_close_to_exact(spark):
     approx = {r.bucket: r.n for r in evaluation.calibration_table_approx(df).collect()}
     assert set(exact) == set(approx)
     assert all(abs(exact[b] - approx[b]) <= 0.02 * len(rows) for b in exact)
+
+
+def test_drawdown_is_that_of_the_equity_curve_and_shuffles_bets_once(spark):
+    bets = spark.range(400).select(
+        F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("strategy"), F.col("id").alias("race_id"), F.lit(1).alias("horse_no"),
+        F.col("id").alias("horse_id"), F.expr("date_add(DATE'2019-01-01', CAST(id DIV 9 AS INT))").alias("date"),
+        F.lit(0.1).alias("edge"), (F.pmod(F.hash("id"), F.lit(7)) - 3.0).alias("profit"))
+    expected = {}
+    for r in ledger.equity_curve(bets).orderBy("strategy", "seq").collect():
+        peak, fall = expected.get(r.strategy, (r.equity, 0.0))
+        peak = max(peak, r.equity)
+        expected[r.strategy] = peak, max(fall, peak - r.equity)
+    found = ledger.max_drawdown(bets)
+    assert {r.strategy: r.max_drawdown for r in found.collect()} == {k: fall for k, (_, fall) in expected.items()}
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
